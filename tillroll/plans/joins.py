@@ -1,0 +1,25 @@
+"""Join strategy helpers.
+
+A side is broadcast only after a bounded row count proves it small; otherwise
+the join is left to the planner as a shuffle join, where adaptive execution can
+still switch to a broadcast at run time or split a skewed key's partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows are short records; two million of them stay well below the
+# memory an executor gives a broadcast relation.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if its size is proven small, else unchanged."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
