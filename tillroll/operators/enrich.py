@@ -165,3 +165,76 @@ def orphan_sales(conformed: DataFrame, dims: Dimensions) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("path", "line_no", "reason", "total_cost")
     )
+
+
+def _conformed_sql() -> str:
+    from tillroll.operators.conform import CONFORMED_ROWS_SQL
+
+    return CONFORMED_ROWS_SQL
+
+
+# Reference SQL (DuckDB dialect) for the star join and its parts.
+ENRICHED_ROWS_SQL = (
+    _conformed_sql()
+    + """, enriched AS (
+  SELECT c.customer_id, s.first_name, s.last_name, s.address AS customer_address, s.pincode,
+         s.phone_number, c.store_id, st.address AS store_address, st.store_manager_name,
+         c.sales_person_id, t.first_name AS sales_person_first_name,
+         t.last_name AS sales_person_last_name, t.manager_id, t.is_manager,
+         t.address AS sales_person_address, t.pincode AS sales_person_pincode,
+         c.sales_date, c.total_cost
+  FROM conformed c
+  JOIN shoppers s ON c.customer_id = s.customer_id
+  JOIN stores st ON c.store_id = st.id
+  JOIN sales_staff t ON c.sales_person_id = t.id
+), orphans AS (
+  SELECT c.*, CASE WHEN s.customer_id IS NULL THEN 'customer'
+                   WHEN st.id IS NULL THEN 'store'
+                   WHEN t.id IS NULL THEN 'sales_person' END AS reason
+  FROM conformed c
+  LEFT JOIN (SELECT DISTINCT customer_id FROM shoppers) s ON c.customer_id = s.customer_id
+  LEFT JOIN (SELECT DISTINCT id FROM stores) st ON c.store_id = st.id
+  LEFT JOIN (SELECT DISTINCT id FROM sales_staff) t ON c.sales_person_id = t.id
+)"""
+)
+
+STAR_ENRICH_SQL = ENRICHED_ROWS_SQL + "\nSELECT * FROM enriched"
+
+RESOLVE_COLUMNS_SQL = """
+SELECT id AS sales_person_id, first_name AS sales_person_first_name,
+       last_name AS sales_person_last_name, manager_id, is_manager,
+       address AS sales_person_address, pincode AS sales_person_pincode
+FROM sales_staff"""
+
+JOIN_CUSTOMER_SQL = (
+    _conformed_sql()
+    + """
+SELECT c.customer_id, c.store_id, c.sales_date, c.sales_person_id, c.total_cost, s.first_name,
+       s.last_name, s.address AS customer_address, s.pincode, s.phone_number
+FROM conformed c JOIN shoppers s ON c.customer_id = s.customer_id"""
+)
+
+JOIN_STORE_SQL = (
+    _conformed_sql()
+    + """
+SELECT c.customer_id, c.store_id, c.sales_date, c.sales_person_id, c.total_cost, s.first_name,
+       s.last_name, s.address AS customer_address, s.pincode, s.phone_number,
+       st.address AS store_address, st.store_manager_name
+FROM conformed c JOIN shoppers s ON c.customer_id = s.customer_id
+JOIN stores st ON c.store_id = st.id"""
+)
+
+JOIN_SALES_TEAM_SQL = (
+    _conformed_sql()
+    + """
+SELECT c.store_id, c.sales_person_id, c.sales_date, c.total_cost,
+       t.first_name AS sales_person_first_name, t.last_name AS sales_person_last_name,
+       t.manager_id, t.is_manager, t.address AS sales_person_address,
+       t.pincode AS sales_person_pincode
+FROM conformed c JOIN sales_staff t ON c.sales_person_id = t.id"""
+)
+
+ORPHAN_SALES_SQL = (
+    ENRICHED_ROWS_SQL
+    + "\nSELECT path, line_no, reason, total_cost FROM orphans WHERE reason IS NOT NULL"
+)

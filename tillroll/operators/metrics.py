@@ -206,3 +206,120 @@ def customer_lifetime_spend(customer_mart: DataFrame) -> DataFrame:
         F.min("sales_date").alias("first_sale_date"),
         F.max("sales_date").alias("last_sale_date"),
     )
+
+
+def _marts_sql() -> str:
+    from tillroll.operators.marts import MARTS_SQL
+
+    return MARTS_SQL
+
+
+# Reference SQL (DuckDB dialect). ``paid`` holds each seller's exact monthly
+# total, rank and incentive; the reporting queries read it.
+INCENTIVES_SQL = (
+    _marts_sql()
+    + """, totals AS (
+  SELECT store_id, sales_person_id,
+         sales_person_first_name || ' ' || sales_person_last_name AS full_name,
+         sales_month, sum(total_cost) AS amount
+  FROM sales_team_mart GROUP BY ALL
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY store_id, sales_month
+                         ORDER BY amount DESC NULLS LAST) AS rnk FROM totals
+), paid AS (
+  SELECT *, CASE WHEN rnk = 1 THEN round(amount * 0.01, 2) ELSE 0 END AS pay FROM ranked
+)"""
+)
+
+SALES_INCENTIVE_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT store_id, sales_person_id, full_name, sales_month, CAST(amount AS DOUBLE) AS total_sales,
+       CAST(pay AS DOUBLE) AS incentive FROM paid"""
+)
+
+SALESPERSON_MONTHLY_TOTAL_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT store_id, sales_person_id, full_name, sales_month, CAST(amount AS DOUBLE) AS total_sales
+FROM totals"""
+)
+
+RANK_IN_STORE_MONTH_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT store_id, sales_person_id, full_name, sales_month, CAST(amount AS DOUBLE) AS total_sales,
+       CAST(rnk AS BIGINT) AS rank FROM ranked"""
+)
+
+MONTHLY_WINNERS_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT store_id, sales_month, sales_person_id, full_name, CAST(amount AS DOUBLE) AS total_sales,
+       CAST(pay AS DOUBLE) AS incentive FROM paid WHERE rnk = 1"""
+)
+
+INCENTIVE_PAYOUT_BY_MONTH_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT sales_month, count(*) FILTER (WHERE rnk = 1) AS winners,
+       CAST(coalesce(sum(pay) FILTER (WHERE rnk = 1), 0) AS DOUBLE) AS payout
+FROM paid GROUP BY sales_month"""
+)
+
+SALESPERSON_INCENTIVE_TOTALS_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT sales_person_id, CAST(substr(sales_month, 1, 4) AS INTEGER) AS year,
+       any_value(full_name) AS full_name, CAST(sum(amount) AS DOUBLE) AS total_sales,
+       CAST(sum(pay) AS DOUBLE) AS incentive_total, count(*) FILTER (WHERE rnk = 1) AS wins
+FROM paid GROUP BY 1, 2"""
+)
+
+CUSTOMER_DAILY_TOTAL_SQL = (
+    _marts_sql()
+    + """
+SELECT DISTINCT *, CAST(sum(total_cost) OVER (PARTITION BY customer_id, sales_date) AS DOUBLE) AS sum
+FROM customer_mart"""
+)
+
+WINDOW_CUSTOMER_DAY_SQL = (
+    _marts_sql()
+    + """
+SELECT customer_id, sales_date, total_cost,
+       CAST(sum(total_cost) OVER (PARTITION BY customer_id, sales_date) AS DOUBLE) AS day_total
+FROM customer_mart"""
+)
+
+WINDOW_SALESPERSON_MONTH_SQL = (
+    _marts_sql()
+    + """
+SELECT store_id, sales_person_id, sales_month, total_cost,
+       CAST(sum(total_cost) OVER (PARTITION BY store_id, sales_person_id, sales_month) AS DOUBLE)
+         AS month_total
+FROM sales_team_mart"""
+)
+
+CUSTOMER_MONTHLY_TOTAL_SQL = (
+    _marts_sql()
+    + """
+SELECT customer_id, strftime(sales_date, '%Y-%m') AS sales_month,
+       CAST(sum(total_cost) AS DOUBLE) AS total_spend
+FROM customer_mart GROUP BY 1, 2"""
+)
+
+STORE_MONTHLY_SALES_SQL = (
+    _marts_sql()
+    + """
+SELECT store_id, sales_month, CAST(sum(total_cost) AS DOUBLE) AS total_sales,
+       count(*) AS sale_rows, count(DISTINCT sales_person_id) AS sellers
+FROM sales_team_mart GROUP BY 1, 2"""
+)
+
+CUSTOMER_LIFETIME_SPEND_SQL = (
+    _marts_sql()
+    + """
+SELECT customer_id, CAST(sum(total_cost) AS DOUBLE) AS total_spend, count(*) AS sale_rows,
+       min(sales_date) AS first_sale_date, max(sales_date) AS last_sale_date
+FROM customer_mart GROUP BY 1"""
+)
