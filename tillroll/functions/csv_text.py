@@ -6,7 +6,7 @@ touches the data. ``from_csv`` needs a fixed struct width; callers pass a bound
 on the widest header, computed once per run from the header lines.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark CSV options that give plain RFC-4180 field splitting: quotes are escaped
@@ -40,29 +40,45 @@ def field_count_bound(line: Column) -> Column:
     return F.size(F.split(line, ",", -1))
 
 
-def _struct_ddl(width: int) -> str:
-    return ", ".join(f"f{i} STRING" for i in range(width))
+def _struct_ddl(slots: list[str]) -> str:
+    return ", ".join(f"{c} STRING" for c in slots)
 
 
-def split_fields(line: Column, width: int) -> Column:
-    """Split a CSV line into an array of exactly ``width`` strings.
+def with_fields(df: DataFrame, text: str, width: int, out: str = "fields") -> DataFrame:
+    """``df`` plus ``out``: the CSV fields of column ``text`` as exactly ``width``
+    strings. Fields are unquoted; empty fields and fields missing from a short
+    line are NULL; fields beyond ``width`` are dropped.
 
-    Fields are unquoted; empty fields and fields missing from a short line are
-    NULL; fields beyond ``width`` are dropped.
+    The parser runs inside a generator (``inline`` of a one-element array), so
+    it is evaluated once per row: the optimizer can neither copy the parse into
+    pushed-down filters and join keys nor collapse it into later projections.
     """
-    parsed = F.from_csv(line, _struct_ddl(width), CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+    slots = [f"_f{i}" for i in range(width)]
+    parsed = F.from_csv(F.col(text), _struct_ddl(slots), CSV_OPTIONS)
+    spread = F.inline(F.array(parsed))
+    return (
+        df.select("*", spread)
+        .withColumn(out, F.array(*[F.col(c) for c in slots]))
+        .drop(*slots)
+    )
 
 
-def header_names(line: Column, width: int) -> Column:
-    """The names of a header line, blank names as '' and no padding.
+def with_header_names(df: DataFrame, header: str, width: int, out: str = "names") -> DataFrame:
+    """``df`` plus ``out``: the names of header line ``header``, blank names as
+    '' and without padding; NULL when there is no header line.
 
     ``width`` must exceed the header's field count. A sentinel field appended to
     the line marks where the header ends; if an unterminated quote swallows it,
-    the result is NULL and the header is treated as unreadable.
+    the names are an empty array and the header counts as unreadable.
     """
-    fields = split_fields(F.concat(line, F.lit("," + WIDTH_SENTINEL)), width + 1)
-    end = F.array_position(fields, WIDTH_SENTINEL)
-    names = F.slice(fields, 1, F.greatest(end - 1, F.lit(0)).cast("int"))
-    cleaned = F.transform(names, lambda n: F.coalesce(n, F.lit("")))
-    return F.when(end > 0, cleaned)
+    marked = df.withColumn("_marked", F.concat(F.col(header), F.lit("," + WIDTH_SENTINEL)))
+    parsed = with_fields(marked, "_marked", width + 1, "_fields")
+    end = F.array_position(F.col("_fields"), WIDTH_SENTINEL)
+    names = F.transform(
+        F.slice(F.col("_fields"), 1, F.greatest(end - 1, F.lit(0)).cast("int")),
+        lambda n: F.coalesce(n, F.lit("")),
+    )
+    cleaned = F.when(end > 0, names).otherwise(F.array().cast("array<string>"))
+    return parsed.withColumn(out, F.when(F.col(header).isNotNull(), cleaned)).drop(
+        "_marked", "_fields"
+    )

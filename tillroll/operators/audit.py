@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import field_count_bound, header_names, strip_cr
+from tillroll.functions.csv_text import field_count_bound, strip_cr, with_header_names
 from tillroll.operators.files import csv_objects
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources.tables import LandingZone
@@ -62,11 +62,8 @@ def audit_headers(zone: LandingZone) -> HeaderAudit:
     bound = csv.agg(F.max(field_count_bound(F.col("header")))).first()[0] or 1
 
     required = _required()
-    names = header_names(F.col("header"), int(bound))
     has_header = F.col("header").isNotNull()
-    audited = csv.withColumn(
-        "names", F.when(has_header, F.coalesce(names, F.array().cast("array<string>")))
-    )
+    audited = with_header_names(csv, "header", int(bound))
     n = F.col("names")
     unreadable = has_header & (F.size(n) == 0)
     blank_or_twice = F.exists(n, lambda x: x == "") | (

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import split_fields, strip_cr
+from tillroll.functions.csv_text import strip_cr, with_fields
 from tillroll.functions.values import to_int, to_long, to_money, to_sale_date
 from tillroll.operators.audit import (
     AUDITED_FILES_SQL,
@@ -44,9 +44,7 @@ def _lines_with_layout(zone: LandingZone, files: DataFrame, audit: HeaderAudit)
     layout = files.select(
         "path", "names", "extra_pos", *[f"pos_{c}" for c in REQUIRED_COLUMNS]
     )
-    return data_lines(zone).join(sized_broadcast(layout), "path").withColumn(
-        "fields", split_fields(F.col("text"), audit.width)
-    )
+    return with_fields(data_lines(zone).join(sized_broadcast(layout), "path"), "text", audit.width)
 
 
 def csv_scan(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:
