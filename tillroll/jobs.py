@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audit, conform, enrich, files, marts, metrics
+from tillroll.operators import audit, conform, enrich, files, marts, metrics, quality
 from tillroll.sources.tables import Dimensions, LandingZone
 
 
@@ -166,3 +166,34 @@ def store_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime_spend(spark: SparkSession, root: str) -> DataFrame:
     return metrics.customer_lifetime_spend(customer_mart_rows(spark, root))
+
+
+# Data-quality reports
+
+
+
+
+def duplicate_sale_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_sale_lines(_landing(spark, root))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    return quality.redelivered_files(_landing(spark, root))
+
+
+def price_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_total_mismatch(conformed_sales(spark, root))
+
+
+def roster_mismatch_sales(spark: SparkSession, root: str) -> DataFrame:
+    return quality.roster_mismatch_sales(conformed_sales(spark, root), _dims(spark, root))
+
+
+def late_files(spark: SparkSession, root: str) -> DataFrame:
+    zone = _landing(spark, root)
+    a = audit.audit_headers(zone)
+    return quality.late_files(zone, conform.conform_columns(zone, a), a)
+
+
+def monthly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.monthly_reconciliation(conformed_sales(spark, root), _dims(spark, root))

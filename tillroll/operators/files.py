@@ -31,3 +31,15 @@ def classify_files(zone: LandingZone) -> DataFrame:
 def csv_objects(zone: LandingZone) -> DataFrame:
     """Landing objects of kind 'csv' with their upload time and size."""
     return zone.files.where(base_name(F.col("path")).endswith(".csv"))
+
+
+# Reference SQL (DuckDB dialect).
+FILE_MANIFEST_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name, length, modification_time
+FROM landing_files"""
+
+CLASSIFY_FILES_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
+       CASE WHEN ends_with(regexp_extract(path, '[^/]*$'), '.csv') THEN 'csv' ELSE 'not_csv' END
+         AS kind
+FROM landing_files"""
