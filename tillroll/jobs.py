@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import audit, conform, enrich, files, marts, metrics, quality
-from tillroll.sources.tables import Dimensions, LandingZone
+from tillroll.operators import ledger as ledger_ops
+from tillroll.operators import quarantine as quarantine_ops
+from tillroll.plans import batch as batch_plan
+from tillroll.session import checkpoint_root, fresh_folder, run_time
+from tillroll.sinks import files as file_sinks
+from tillroll.sinks import jdbc as jdbc_sinks
+from tillroll.sources.tables import Dimensions, LandingZone, read_ledger
 
 
 def _landing(spark: SparkSession, root: str) -> LandingZone:
@@ -197,3 +203,124 @@ def late_files(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.monthly_reconciliation(conformed_sales(spark, root), _dims(spark, root))
+
+
+
+# Quarantine
+
+
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected objects with verdict and content, written to a new error-zone
+    folder and read back."""
+    rejects = quarantine_ops.quarantine(_landing(spark, root))
+    target = fresh_folder(spark, "quarantine")
+    quarantine_ops.write_quarantine(rejects, target)
+    return spark.read.parquet(target)
+
+
+# File ledger and batch scope
+
+
+def ledger_state(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_ops.ledger_state(read_ledger(spark, root))
+
+
+def ledger_guard(spark: SparkSession, root: str) -> DataFrame:
+    state = ledger_ops.ledger_state(read_ledger(spark, root))
+    return ledger_ops.ledger_guard(_landing(spark, root), state)
+
+
+def _deployment(spark: SparkSession) -> batch_plan.Deployment:
+    """A new deployment folder for one invocation, with the session's database."""
+    checkpoint_root(spark)
+    return batch_plan.Deployment(fresh_folder(spark, "runs"), jdbc_sinks.Database.from_session(spark))
+
+
+def ledger_register(spark: SparkSession, root: str) -> DataFrame:
+    """Register the batch's new files as taken in a new deployment's ledger log."""
+    deployment = _deployment(spark)
+    t = run_time(spark)
+    log = ledger_ops.LedgerLog(read_ledger(spark, root), deployment.ledger_dir)
+    run_id = ledger_ops.run_id_of(t)
+    batch = batch_plan.current_batch(_landing(spark, root), log.rows(exclude_run=run_id))
+    rows = log.register(batch, run_id, t)
+    return rows.select("file_location", "file_name", "status", "created_date", "updated_date")
+
+
+def ledger_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Mark the batch processed in a new deployment's ledger log; return the
+    batch files' ledger states afterwards."""
+    deployment = _deployment(spark)
+    t = run_time(spark)
+    zone = _landing(spark, root)
+    log = ledger_ops.LedgerLog(read_ledger(spark, root), deployment.ledger_dir)
+    run_id = ledger_ops.run_id_of(t)
+    batch = batch_plan.current_batch(zone, log.rows(exclude_run=run_id)).checkpoint(eager=True)
+    log.register(batch, run_id, t)
+    log.complete(batch, run_id, t)
+    state = ledger_ops.ledger_state(log.rows())
+    paths = batch.select(batch["path"].alias("file_location"))
+    return state.join(paths, "file_location", "left_semi").select(
+        "file_location", "file_name", "status", "updated_date"
+    )
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return batch_plan.incremental_ingest(_landing(spark, root), read_ledger(spark, root))
+
+
+def affected_months(spark: SparkSession, root: str) -> DataFrame:
+    return batch_plan.affected_months(_landing(spark, root), read_ledger(spark, root))
+
+
+def batch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return batch_plan.batch_audit(_landing(spark, root), read_ledger(spark, root), _dims(spark, root))
+
+
+def late_sales_month_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Incentives of the batch's months, recomputed over all accepted files;
+    only those months are rewritten in a new deployment's outputs."""
+    return batch_plan.refresh_months(
+        spark, _landing(spark, root), _dims(spark, root), read_ledger(spark, root), _deployment(spark)
+    )
+
+
+def sales_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch job in a new deployment; returns the incentive rows."""
+    return batch_plan.run_sales_batch(
+        spark,
+        _landing(spark, root),
+        _dims(spark, root),
+        read_ledger(spark, root),
+        _deployment(spark),
+        run_time(spark),
+    )
+
+
+# Sinks
+
+
+def file_sink(spark: SparkSession, root: str) -> DataFrame:
+    return file_sinks.file_sink(customer_mart_rows(spark, root), fresh_folder(spark, "file_sink"))
+
+
+def partitioned_sink(spark: SparkSession, root: str) -> DataFrame:
+    return file_sinks.partitioned_sink(
+        sales_team_mart_rows(spark, root), fresh_folder(spark, "partitioned_sink")
+    )
+
+
+def jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
+    db = jdbc_sinks.Database.from_session(spark)
+    return jdbc_sinks.jdbc_sink(sales_incentive(spark, root), db, batch_plan.INCENTIVE_TABLE)
+
+
+def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    enriched = enriched_sales(spark, root).checkpoint(eager=True)
+    run_id = ledger_ops.run_id_of(run_time(spark))
+    return file_sinks.snapshot_publish(
+        {"customer_mart": marts.customer_mart(enriched), "sales_team_mart": marts.sales_team_mart(enriched)},
+        fresh_folder(spark, "published"),
+        run_id,
+    )
