@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import audit, conform, enrich, files, marts, metrics, quality
+from tillroll.operators import (
+    approx,
+    audit,
+    conform,
+    enrich,
+    files,
+    forecast,
+    hierarchy,
+    marts,
+    metrics,
+    quality,
+)
 from tillroll.operators import ledger as ledger_ops
 from tillroll.operators import quarantine as quarantine_ops
 from tillroll.plans import batch as batch_plan
@@ -324,3 +335,69 @@ def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
         fresh_folder(spark, "published"),
         run_id,
     )
+
+
+# Estimates, hierarchy and forecast
+
+
+def approx_customers_per_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_customers_per_store_month(enriched_sales(spark, root))
+
+
+def approx_sale_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_sale_amount_quantiles(enriched_sales(spark, root))
+
+
+def manager_team_totals(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.manager_team_totals(sales_team_mart_rows(spark, root), _dims(spark, root).staff)
+
+
+def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.monthly_sales_forecast(sales_team_mart_rows(spark, root))
+
+
+# Synthetic sales
+
+
+def generate_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic sales as many as the landing zone has lines
+    (``tillroll.generate.rows`` overrides), seed ``tillroll.generate.seed``
+    (default 42), written as CSV files to a new landing folder and returned."""
+    from tillroll.operators import generate
+
+    dims = _dims(spark, root)
+    n = spark.conf.get("tillroll.generate.rows", None)
+    n = int(n) if n else _landing(spark, root).lines.count()
+    seed = int(spark.conf.get("tillroll.generate.seed", "42"))
+    sales = generate.generate_sales(n, seed, dims.shoppers, dims.stores, dims.roster, dims.products)
+    folder = fresh_folder(spark, "generated")
+    generate.write_landing_csv(sales, folder)
+    return sales
+
+
+# Personal-data protection; keys come from the session as hex strings.
+
+
+def _key(spark: SparkSession, name: str) -> str:
+    value = spark.conf.get(name, None)
+    if not value:
+        raise ValueError(f"set {name} to a 16-byte key in hex")
+    return value
+
+
+def encrypt_columns(spark: SparkSession, root: str) -> DataFrame:
+    from tillroll.operators import protect
+
+    return protect.encrypt_columns(_dims(spark, root).shoppers, _key(spark, "tillroll.pii.key"))
+
+
+def encrypted_customer_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The customer mart with personal columns encrypted, written as Parquet."""
+    from tillroll.operators import protect
+
+    sealed = protect.encrypted_customer_mart(
+        customer_mart_rows(spark, root), _key(spark, "tillroll.pii.key")
+    )
+    folder = f"{spark.conf.get('tillroll.warehouse.dir', None) or fresh_folder(spark, 'marts')}/protected_customer_mart"
+    sealed.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
