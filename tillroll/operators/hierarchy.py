@@ -61,3 +61,27 @@ def manager_team_totals(sales_team_mart: DataFrame, staff: DataFrame) -> DataFra
         money_out(F.sum("amount")).alias("team_sales"),
         F.countDistinct("sales_person_id").alias("team_sellers"),
     )
+
+
+def _marts_sql() -> str:
+    from tillroll.operators.marts import MARTS_SQL
+
+    return MARTS_SQL
+
+
+# Reference SQL (DuckDB dialect): the closure as a recursive query; UNION drops
+# repeated pairs, so a cycle in the manager links terminates.
+MANAGER_TEAM_TOTALS_SQL = (
+    _marts_sql().replace("WITH ", "WITH RECURSIVE ", 1)
+    + """, closure(member, manager) AS (
+  SELECT id, id FROM sales_staff
+  UNION
+  SELECT c.member, s.manager_id FROM closure c JOIN sales_staff s ON s.id = c.manager
+  WHERE s.manager_id IS NOT NULL
+)
+SELECT c.manager AS manager_id, m.sales_month, CAST(sum(m.total_cost) AS DOUBLE) AS team_sales,
+       count(DISTINCT m.sales_person_id) AS team_sellers
+FROM sales_team_mart m JOIN closure c ON m.sales_person_id = c.member
+WHERE c.manager IN (SELECT id FROM sales_staff WHERE is_manager = 'Y')
+GROUP BY 1, 2"""
+)

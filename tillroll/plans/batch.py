@@ -216,3 +216,68 @@ def refresh_months(
         merged = fresh
     jdbc.replace_table(merged, db, deployment.incentive_table)
     return fresh
+
+
+def _sql(name: str) -> str:
+    from tillroll.operators import conform, enrich, ledger, metrics
+
+    return {
+        "ledger": ledger.LEDGER_STATE_ROWS_SQL,
+        "conformed": conform.CONFORMED_ROWS_SQL,
+        "enriched": enrich.ENRICHED_ROWS_SQL,
+        "incentives": metrics.INCENTIVES_SQL,
+    }[name]
+
+
+# Reference SQL (DuckDB dialect). The ledger CTEs are appended to the conformed
+# rows' WITH-chain.
+_BATCH_SCOPE_SQL = _sql("conformed") + ", " + _sql("ledger").lstrip().removeprefix("WITH ")
+
+INCREMENTAL_INGEST_SQL = (
+    _BATCH_SCOPE_SQL + "\nSELECT * FROM conformed WHERE path IN (SELECT path FROM batch)"
+)
+
+AFFECTED_MONTHS_SQL = (
+    _BATCH_SCOPE_SQL
+    + """
+SELECT strftime(sales_date, '%Y-%m') AS sales_month, count(*) AS sale_rows FROM conformed
+WHERE path IN (SELECT path FROM batch) AND sales_date IS NOT NULL GROUP BY 1"""
+)
+
+BATCH_AUDIT_SQL = (
+    _sql("enriched")
+    + ", "
+    + _sql("ledger").lstrip().removeprefix("WITH ")
+    + """
+SELECT (SELECT count(*) FROM batch) AS batch_files,
+       (SELECT count(*) FROM batch WHERE current_status = 'A') AS resumed_files,
+       (SELECT count(*) FROM batch b JOIN audited a USING (path) WHERE a.verdict = 'ok')
+         AS accepted_files,
+       (SELECT count(*) FROM batch b JOIN audited a USING (path) WHERE a.verdict <> 'ok')
+         AS rejected_files,
+       (SELECT count(*) FROM conformed WHERE path IN (SELECT path FROM batch)) AS loaded_rows,
+       (SELECT count(*) FROM orphans WHERE reason IS NULL AND path IN (SELECT path FROM batch))
+         AS enriched_rows"""
+)
+
+LATE_SALES_MONTH_REFRESH_SQL = (
+    _sql("incentives")
+    + ", "
+    + _sql("ledger").lstrip().removeprefix("WITH ")
+    + """, months AS (
+  SELECT DISTINCT strftime(sales_date, '%Y-%m') AS sales_month FROM conformed
+  WHERE path IN (SELECT path FROM batch) AND sales_date IS NOT NULL
+)
+SELECT store_id, sales_person_id, full_name, sales_month, CAST(amount AS DOUBLE) AS total_sales,
+       CAST(pay AS DOUBLE) AS incentive FROM paid
+WHERE sales_month IN (SELECT sales_month FROM months)"""
+)
+
+EMPTY_FACT_SQL = (
+    _sql("conformed")
+    + """
+SELECT customer_id, store_id, product_name, sales_date, sales_person_id, price, quantity,
+       total_cost, additional_columns FROM conformed
+WHERE path IN (SELECT path FROM accepted WHERE path NOT IN (SELECT path FROM data_lines
+                                                           WHERE text <> ''))"""
+)
