@@ -55,7 +55,7 @@ def header_lines(zone: LandingZone) -> DataFrame:
 
 
 def audit_headers(zone: LandingZone) -> HeaderAudit:
-    """Audit every CSV object's header; runs two small aggregates for widths."""
+    """Audit every CSV object's header; one small aggregate bounds the width."""
     headers = header_lines(zone)
     csv = csv_objects(zone).join(headers, "path", "left")
     csv = csv.persist(StorageLevel.MEMORY_AND_DISK)
@@ -95,9 +95,9 @@ def audit_headers(zone: LandingZone) -> HeaderAudit:
             lambda i: (i <= F.size(n)) & ~F.array_contains(required, F.element_at(n, i)),
         ),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    width = audited.agg(F.max(F.size("names"))).first()[0] or 1
-    csv.unpersist()
-    return HeaderAudit(audited, max(int(width), 1))
+    # Every header has at most ``bound`` fields, so data lines parsed to that
+    # width keep every named column.
+    return HeaderAudit(audited, int(bound))
 
 
 def schema_audit(zone: LandingZone) -> DataFrame:

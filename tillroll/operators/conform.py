@@ -40,11 +40,23 @@ def data_lines(zone: LandingZone) -> DataFrame:
     )
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Lines spread over every core before the CSV parse when the input comes
+    in fewer splits than the cluster has cores (a small table, one row group).
+    Hashing on (path, line_no) keeps a large file from landing in one task. A
+    large input already has many more splits than cores and is left as read."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "path", "line_no")
+
+
 def _lines_with_layout(zone: LandingZone, files: DataFrame, audit: HeaderAudit) -> DataFrame:
     layout = files.select(
         "path", "names", "extra_pos", *[f"pos_{c}" for c in REQUIRED_COLUMNS]
     )
-    return with_fields(data_lines(zone).join(sized_broadcast(layout), "path"), "text", audit.width)
+    lines = spread_for_parsing(data_lines(zone))
+    return with_fields(lines.join(sized_broadcast(layout), "path"), "text", audit.width)
 
 
 def csv_scan(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:
