@@ -25,7 +25,7 @@ from tillroll.operators import (
 from tillroll.operators import ledger as ledger_ops
 from tillroll.operators import quarantine as quarantine_ops
 from tillroll.plans import batch as batch_plan
-from tillroll.session import checkpoint_root, fresh_folder, run_time
+from tillroll.session import checkpoint_root, fresh_folder, materialize, run_time
 from tillroll.sinks import files as file_sinks
 from tillroll.sinks import jdbc as jdbc_sinks
 from tillroll.sources.tables import Dimensions, LandingZone, read_ledger
@@ -138,7 +138,8 @@ def sales_team_mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_daily_total(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.customer_daily_total(customer_mart_rows(spark, root))
+    mart = materialize(spark, customer_mart_rows(spark, root), "customer_mart")
+    return metrics.customer_daily_total(mart)
 
 
 def customer_monthly_total(spark: SparkSession, root: str) -> DataFrame:
@@ -146,11 +147,13 @@ def customer_monthly_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_customer_day(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.window_customer_day(customer_mart_rows(spark, root))
+    mart = materialize(spark, customer_mart_rows(spark, root), "customer_mart")
+    return metrics.window_customer_day(mart)
 
 
 def window_salesperson_month(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.window_salesperson_month(sales_team_mart_rows(spark, root))
+    mart = materialize(spark, sales_team_mart_rows(spark, root), "sales_team_mart")
+    return metrics.window_salesperson_month(mart)
 
 
 def salesperson_monthly_total(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +344,8 @@ def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_customers_per_store_month(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_customers_per_store_month(enriched_sales(spark, root))
+    enriched = materialize(spark, enriched_sales(spark, root), "enriched_sales")
+    return approx.approx_customers_per_store_month(enriched)
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed join partitions; UTC
@@ -68,3 +68,15 @@ def run_time(spark: SparkSession) -> dt.datetime:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the warehouse root for one invocation."""
     return f"{warehouse_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage where a result feeds several branches of a plan, so the
+    work upstream (CSV parse, star join) runs once, and a lost executor only
+    costs a re-read of shared storage.
+    """
+    folder = f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
