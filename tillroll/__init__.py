@@ -10,5 +10,3 @@ be resumed and files are never consumed twice.
 Every step is a DataFrame transformation; nothing is collected to the driver
 except per-run scalars (a header width bound, row-count checks on dimensions).
 """
-
-__all__ = ["schema"]

@@ -17,9 +17,11 @@ from tillroll.operators import (
     enrich,
     files,
     forecast,
+    generate,
     hierarchy,
     marts,
     metrics,
+    protect,
     quality,
 )
 from tillroll.operators import ledger as ledger_ops
@@ -367,8 +369,6 @@ def generate_sales(spark: SparkSession, root: str) -> DataFrame:
     """Synthetic sales as many as the landing zone has lines
     (``tillroll.generate.rows`` overrides), seed ``tillroll.generate.seed``
     (default 42), written as CSV files to a new landing folder and returned."""
-    from tillroll.operators import generate
-
     dims = _dims(spark, root)
     n = spark.conf.get("tillroll.generate.rows", None)
     n = int(n) if n else _landing(spark, root).lines.count()
@@ -390,15 +390,11 @@ def _key(spark: SparkSession, name: str) -> str:
 
 
 def encrypt_columns(spark: SparkSession, root: str) -> DataFrame:
-    from tillroll.operators import protect
-
     return protect.encrypt_columns(_dims(spark, root).shoppers, _key(spark, "tillroll.pii.key"))
 
 
 def encrypted_customer_mart(spark: SparkSession, root: str) -> DataFrame:
     """The customer mart with personal columns encrypted, written as Parquet."""
-    from tillroll.operators import protect
-
     sealed = protect.encrypted_customer_mart(
         customer_mart_rows(spark, root), _key(spark, "tillroll.pii.key")
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.conform import CONFORMED_ROWS_SQL
 from tillroll.plans.joins import sized_broadcast
 from tillroll.sources.tables import Dimensions
 
@@ -167,15 +168,9 @@ def orphan_sales(conformed: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
-def _conformed_sql() -> str:
-    from tillroll.operators.conform import CONFORMED_ROWS_SQL
-
-    return CONFORMED_ROWS_SQL
-
-
 # Reference SQL (DuckDB dialect) for the star join and its parts.
 ENRICHED_ROWS_SQL = (
-    _conformed_sql()
+    CONFORMED_ROWS_SQL
     + """, enriched AS (
   SELECT c.customer_id, s.first_name, s.last_name, s.address AS customer_address, s.pincode,
          s.phone_number, c.store_id, st.address AS store_address, st.store_manager_name,
@@ -207,7 +202,7 @@ SELECT id AS sales_person_id, first_name AS sales_person_first_name,
 FROM sales_staff"""
 
 JOIN_CUSTOMER_SQL = (
-    _conformed_sql()
+    CONFORMED_ROWS_SQL
     + """
 SELECT c.customer_id, c.store_id, c.sales_date, c.sales_person_id, c.total_cost, s.first_name,
        s.last_name, s.address AS customer_address, s.pincode, s.phone_number
@@ -215,7 +210,7 @@ FROM conformed c JOIN shoppers s ON c.customer_id = s.customer_id"""
 )
 
 JOIN_STORE_SQL = (
-    _conformed_sql()
+    CONFORMED_ROWS_SQL
     + """
 SELECT c.customer_id, c.store_id, c.sales_date, c.sales_person_id, c.total_cost, s.first_name,
        s.last_name, s.address AS customer_address, s.pincode, s.phone_number,
@@ -225,7 +220,7 @@ JOIN stores st ON c.store_id = st.id"""
 )
 
 JOIN_SALES_TEAM_SQL = (
-    _conformed_sql()
+    CONFORMED_ROWS_SQL
     + """
 SELECT c.store_id, c.sales_person_id, c.sales_date, c.total_cost,
        t.first_name AS sales_person_first_name, t.last_name AS sales_person_last_name,

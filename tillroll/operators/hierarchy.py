@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import money_out
+from tillroll.operators.marts import MARTS_SQL
 from tillroll.plans.joins import sized_broadcast
 
 
@@ -63,16 +64,10 @@ def manager_team_totals(sales_team_mart: DataFrame, staff: DataFrame) -> DataFra
     )
 
 
-def _marts_sql() -> str:
-    from tillroll.operators.marts import MARTS_SQL
-
-    return MARTS_SQL
-
-
 # Reference SQL (DuckDB dialect): the closure as a recursive query; UNION drops
 # repeated pairs, so a cycle in the manager links terminates.
 MANAGER_TEAM_TOTALS_SQL = (
-    _marts_sql().replace("WITH ", "WITH RECURSIVE ", 1)
+    MARTS_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
     + """, closure(member, manager) AS (
   SELECT id, id FROM sales_staff
   UNION

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import month_key
+from tillroll.operators.enrich import ENRICHED_ROWS_SQL
 from tillroll.schema import CUSTOMER_MART_COLUMNS, SALES_TEAM_MART_COLUMNS
 
 
@@ -19,15 +20,9 @@ def sales_team_mart(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _enriched_sql() -> str:
-    from tillroll.operators.enrich import ENRICHED_ROWS_SQL
-
-    return ENRICHED_ROWS_SQL
-
-
 # Reference SQL (DuckDB dialect) for the marts; the metric queries extend it.
 MARTS_SQL = (
-    _enriched_sql()
+    ENRICHED_ROWS_SQL
     + """, customer_mart AS (
   SELECT customer_id, first_name, last_name, customer_address, pincode, phone_number,
          sales_date, total_cost FROM enriched

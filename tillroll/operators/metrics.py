@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import full_name, money_out, month_key
+from tillroll.operators.marts import MARTS_SQL
 
 # Share of a winner's monthly sales paid as incentive.
 DEFAULT_INCENTIVE_RATE = Decimal("0.01")
@@ -208,16 +209,10 @@ def customer_lifetime_spend(customer_mart: DataFrame) -> DataFrame:
     )
 
 
-def _marts_sql() -> str:
-    from tillroll.operators.marts import MARTS_SQL
-
-    return MARTS_SQL
-
-
 # Reference SQL (DuckDB dialect). ``paid`` holds each seller's exact monthly
 # total, rank and incentive; the reporting queries read it.
 INCENTIVES_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """, totals AS (
   SELECT store_id, sales_person_id,
          sales_person_first_name || ' ' || sales_person_last_name AS full_name,
@@ -277,14 +272,14 @@ FROM paid GROUP BY 1, 2"""
 )
 
 CUSTOMER_DAILY_TOTAL_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """
 SELECT DISTINCT *, CAST(sum(total_cost) OVER (PARTITION BY customer_id, sales_date) AS DOUBLE) AS sum
 FROM customer_mart"""
 )
 
 WINDOW_CUSTOMER_DAY_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """
 SELECT customer_id, sales_date, total_cost,
        CAST(sum(total_cost) OVER (PARTITION BY customer_id, sales_date) AS DOUBLE) AS day_total
@@ -292,7 +287,7 @@ FROM customer_mart"""
 )
 
 WINDOW_SALESPERSON_MONTH_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """
 SELECT store_id, sales_person_id, sales_month, total_cost,
        CAST(sum(total_cost) OVER (PARTITION BY store_id, sales_person_id, sales_month) AS DOUBLE)
@@ -301,7 +296,7 @@ FROM sales_team_mart"""
 )
 
 CUSTOMER_MONTHLY_TOTAL_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """
 SELECT customer_id, strftime(sales_date, '%Y-%m') AS sales_month,
        CAST(sum(total_cost) AS DOUBLE) AS total_spend
@@ -309,7 +304,7 @@ FROM customer_mart GROUP BY 1, 2"""
 )
 
 STORE_MONTHLY_SALES_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """
 SELECT store_id, sales_month, CAST(sum(total_cost) AS DOUBLE) AS total_sales,
        count(*) AS sale_rows, count(DISTINCT sales_person_id) AS sellers
@@ -317,7 +312,7 @@ FROM sales_team_mart GROUP BY 1, 2"""
 )
 
 CUSTOMER_LIFETIME_SPEND_SQL = (
-    _marts_sql()
+    MARTS_SQL
     + """
 SELECT customer_id, CAST(sum(total_cost) AS DOUBLE) AS total_spend, count(*) AS sale_rows,
        min(sales_date) AS first_sale_date, max(sales_date) AS last_sale_date

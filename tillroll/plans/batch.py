@@ -33,7 +33,16 @@ from pyspark.sql import functions as F
 from tillroll.functions.values import month_key
 from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, marts, metrics
-from tillroll.operators.ledger import LedgerLog, batch_files, ledger_state, run_id_of
+from tillroll.operators.conform import CONFORMED_ROWS_SQL
+from tillroll.operators.enrich import ENRICHED_ROWS_SQL
+from tillroll.operators.ledger import (
+    LEDGER_STATE_ROWS_SQL,
+    LedgerLog,
+    batch_files,
+    ledger_state,
+    run_id_of,
+)
+from tillroll.operators.metrics import INCENTIVES_SQL
 from tillroll.operators.quarantine import quarantine, write_quarantine
 from tillroll.schema import SALES_TEAM_MART_SCHEMA, TAKEN
 from tillroll.sinks import files as file_sinks
@@ -218,20 +227,9 @@ def refresh_months(
     return fresh
 
 
-def _sql(name: str) -> str:
-    from tillroll.operators import conform, enrich, ledger, metrics
-
-    return {
-        "ledger": ledger.LEDGER_STATE_ROWS_SQL,
-        "conformed": conform.CONFORMED_ROWS_SQL,
-        "enriched": enrich.ENRICHED_ROWS_SQL,
-        "incentives": metrics.INCENTIVES_SQL,
-    }[name]
-
-
 # Reference SQL (DuckDB dialect). The ledger CTEs are appended to the conformed
 # rows' WITH-chain.
-_BATCH_SCOPE_SQL = _sql("conformed") + ", " + _sql("ledger").lstrip().removeprefix("WITH ")
+_BATCH_SCOPE_SQL = CONFORMED_ROWS_SQL + ", " + LEDGER_STATE_ROWS_SQL.lstrip().removeprefix("WITH ")
 
 INCREMENTAL_INGEST_SQL = (
     _BATCH_SCOPE_SQL + "\nSELECT * FROM conformed WHERE path IN (SELECT path FROM batch)"
@@ -245,9 +243,9 @@ WHERE path IN (SELECT path FROM batch) AND sales_date IS NOT NULL GROUP BY 1"""
 )
 
 BATCH_AUDIT_SQL = (
-    _sql("enriched")
+    ENRICHED_ROWS_SQL
     + ", "
-    + _sql("ledger").lstrip().removeprefix("WITH ")
+    + LEDGER_STATE_ROWS_SQL.lstrip().removeprefix("WITH ")
     + """
 SELECT (SELECT count(*) FROM batch) AS batch_files,
        (SELECT count(*) FROM batch WHERE current_status = 'A') AS resumed_files,
@@ -261,9 +259,9 @@ SELECT (SELECT count(*) FROM batch) AS batch_files,
 )
 
 LATE_SALES_MONTH_REFRESH_SQL = (
-    _sql("incentives")
+    INCENTIVES_SQL
     + ", "
-    + _sql("ledger").lstrip().removeprefix("WITH ")
+    + LEDGER_STATE_ROWS_SQL.lstrip().removeprefix("WITH ")
     + """, months AS (
   SELECT DISTINCT strftime(sales_date, '%Y-%m') AS sales_month FROM conformed
   WHERE path IN (SELECT path FROM batch) AND sales_date IS NOT NULL
@@ -274,7 +272,7 @@ WHERE sales_month IN (SELECT sales_month FROM months)"""
 )
 
 EMPTY_FACT_SQL = (
-    _sql("conformed")
+    CONFORMED_ROWS_SQL
     + """
 SELECT customer_id, store_id, product_name, sales_date, sales_person_id, price, quantity,
        total_cost, additional_columns FROM conformed
