@@ -44,6 +44,7 @@ from tillroll.operators.ledger import (
 )
 from tillroll.operators.metrics import INCENTIVES_SQL
 from tillroll.operators.quarantine import quarantine, write_quarantine
+from tillroll.plans.joins import sized_broadcast
 from tillroll.schema import SALES_TEAM_MART_SCHEMA, TAKEN
 from tillroll.sinks import files as file_sinks
 from tillroll.sinks import jdbc
@@ -206,8 +207,9 @@ def refresh_months(
     files, rewriting only those months' mart partitions and incentive rows."""
     months = affected_months(zone, ledger).select("sales_month")
     audited = audit_ops.audit_headers(zone)
+    months = sized_broadcast(months)
     team = marts.sales_team_mart(_enriched(zone, dims, audited)).join(
-        F.broadcast(months), "sales_month", "left_semi"
+        months, "sales_month", "left_semi"
     )
     team = team.select(*SALES_TEAM_MART_SCHEMA.fieldNames()).checkpoint(eager=True)
     file_sinks.write_partitions(team, deployment.sales_team_mart_by_month, ("sales_month", "store_id"))
@@ -216,7 +218,7 @@ def refresh_months(
     db = deployment.database
     try:
         current = jdbc.read_table(spark, db, deployment.incentive_table)
-        kept = current.join(F.broadcast(months), "sales_month", "left_anti").select(*fresh.columns)
+        kept = current.join(months, "sales_month", "left_anti").select(*fresh.columns)
         kept = kept.select(*[kept[c].cast(fresh.schema[c].dataType) for c in fresh.columns])
         merged = kept.checkpoint(eager=True).unionByName(fresh)
     except Exception as err:  # the table does not exist yet
