@@ -19,6 +19,7 @@ from tillroll.operators import (
     forecast,
     generate,
     hierarchy,
+    insights,
     marts,
     metrics,
     protect,
@@ -401,3 +402,14 @@ def encrypted_customer_mart(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "protected_customer_mart")
     sealed.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+# Further reports
+
+
+def walk_in_share(spark: SparkSession, root: str) -> DataFrame:
+    return insights.walk_in_share(enriched_sales(spark, root))
+
+
+def seller_win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_win_streaks(sales_team_mart_rows(spark, root))
