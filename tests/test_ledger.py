@@ -38,8 +38,11 @@ WHERE b.path NOT IN (SELECT file_location FROM ledger_states)"""
     ).fetchall()
     assert rows(registered.select("file_location", "file_name", "status").collect()) == rows(want)
     assert {r.created_date for r in registered.collect()} <= {RUN_TIME.replace(tzinfo=None)}
-    ids = [r.id for r in registered.collect()]
-    assert len(set(ids)) == len(ids)
+    ids = sorted(r.id for r in registered.collect())
+    base_max = con.execute("SELECT max(id) FROM file_ledger").fetchone()[0]
+    assert ids == list(range(base_max + 1, base_max + 1 + len(ids)))
+    by_path = sorted((r.file_location, r.id) for r in registered.collect())
+    assert [i for _, i in by_path] == ids
 
     log.complete(batch, run_id, RUN_TIME)
     state = ledger_ops.ledger_state(log.rows())

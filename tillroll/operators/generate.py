@@ -6,9 +6,9 @@ Each draw is uniform over its domain: a customer, a store, one of that store's
 rostered salespeople, a product (name and current price), a quantity from 1 to
 20 and a day in the sales period. Cost is exactly price times quantity.
 
-Dimension rows are numbered once (customers with ``zipWithIndex``, which needs
-only per-partition counts; the fixed-size tables by row number) and the draws
-are equi-joined to those numbers, so nothing is collected to the driver.
+Dimension rows are numbered once (customers, a growing table, with a
+distributed dense numbering; the fixed-size tables by row number) and the
+draws are equi-joined to those numbers, so nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.plans.joins import sized_broadcast
+from tillroll.plans.numbering import dense_numbers
 from tillroll.schema import MONEY, REQUIRED_COLUMNS
 
 FIRST_DAY = dt.date(2023, 1, 1)
@@ -33,14 +33,6 @@ def _draw(seed: int, field: str, size) -> F.Column:
     return F.pmod(h, bound.cast("decimal(20,0)")).cast("bigint")
 
 
-def _numbered(df: DataFrame, order_by: str, name: str = "idx") -> DataFrame:
-    """``df`` with a dense 0-based number in ``order_by`` order, distributed."""
-    ordered = df.orderBy(order_by)
-    schema = T.StructType([T.StructField(name, T.LongType())] + ordered.schema.fields)
-    rdd = ordered.rdd.zipWithIndex().map(lambda r: (r[1],) + tuple(r[0]))
-    return df.sparkSession.createDataFrame(rdd, schema)
-
-
 def generate_sales(
     n: int,
     seed: int,
@@ -50,7 +42,9 @@ def generate_sales(
     products: DataFrame,
 ) -> DataFrame:
     spark = shoppers.sparkSession
-    customers = _numbered(shoppers.select(F.col("customer_id").cast("bigint")), "customer_id")
+    customers = dense_numbers(
+        spark, shoppers.select(F.col("customer_id").cast("bigint")), "customer_id", "idx"
+    )
     n_customers = customers.count()
     rostered = roster.select(F.col("store_id").cast("bigint"))
     store_ids = (
