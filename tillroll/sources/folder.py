@@ -4,6 +4,10 @@
 loads each one's bytes on the executors; the bytes are decoded as UTF-8 and split
 into numbered lines with ``posexplode``. A file whose content ends with a newline
 has no line after it, matching how the files were written.
+
+Spark's file scans skip zero-byte files, so such objects do not appear in the
+listing built here (the table-based landing zone does list them); a zero-byte
+export carries no sales, so only the audit's 'empty' verdict is lost.
 """
 
 from __future__ import annotations
