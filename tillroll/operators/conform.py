@@ -56,7 +56,9 @@ def _lines_with_layout(zone: LandingZone, files: DataFrame, audit: HeaderAudit)
         "path", "names", "extra_pos", *[f"pos_{c}" for c in REQUIRED_COLUMNS]
     )
     lines = spread_for_parsing(data_lines(zone))
-    return with_fields(lines.join(sized_broadcast(layout), "path"), "text", audit.width)
+    # A layout row holds a path, the header names and ten positions.
+    layout = sized_broadcast(layout, row_bytes=512)
+    return with_fields(lines.join(layout, "path"), "text", audit.width)
 
 
 def csv_scan(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:

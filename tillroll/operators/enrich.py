@@ -16,6 +16,9 @@ from tillroll.operators.conform import CONFORMED_ROWS_SQL
 from tillroll.plans.joins import sized_broadcast
 from tillroll.sources.tables import Dimensions
 
+# Width assumed for a dimension row with names and an address.
+DIMENSION_ROW_BYTES = 256
+
 STAR_COLUMNS = (
     "customer_id",
     "first_name",
@@ -70,15 +73,27 @@ def resolve_columns(staff: DataFrame) -> DataFrame:
     )
 
 
+def _customers(dims: Dimensions) -> DataFrame:
+    return sized_broadcast(customer_columns(dims.shoppers), DIMENSION_ROW_BYTES)
+
+
+def _stores(dims: Dimensions) -> DataFrame:
+    return sized_broadcast(store_columns(dims.stores), DIMENSION_ROW_BYTES)
+
+
+def _team(dims: Dimensions) -> DataFrame:
+    return sized_broadcast(resolve_columns(dims.staff), DIMENSION_ROW_BYTES)
+
+
 def join_customer(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales with customer details; unknown or NULL customers are dropped."""
     kept = sales.select("customer_id", "store_id", "sales_date", "sales_person_id", "total_cost")
-    return kept.join(sized_broadcast(customer_columns(dims.shoppers)), "customer_id")
+    return kept.join(_customers(dims), "customer_id")
 
 
 def join_store(customer_sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Customer-joined sales with the store's address and manager name."""
-    return customer_sales.join(sized_broadcast(store_columns(dims.stores)), "store_id").select(
+    return customer_sales.join(_stores(dims), "store_id").select(
         "customer_id",
         "store_id",
         "sales_date",
@@ -97,7 +112,7 @@ def join_store(customer_sales: DataFrame, dims: Dimensions) -> DataFrame:
 def join_sales_team(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """Sales with salesperson details; roster membership plays no part."""
     kept = sales.select("store_id", "sales_person_id", "sales_date", "total_cost")
-    return kept.join(sized_broadcast(resolve_columns(dims.staff)), "sales_person_id").select(
+    return kept.join(_team(dims), "sales_person_id").select(
         "store_id",
         "sales_person_id",
         "sales_date",
@@ -119,9 +134,9 @@ def star_enrich(sales: DataFrame, dims: Dimensions) -> DataFrame:
     """
     kept = sales.select("customer_id", "store_id", "sales_person_id", "sales_date", "total_cost")
     joined = (
-        kept.join(sized_broadcast(store_columns(dims.stores)), "store_id")
-        .join(sized_broadcast(resolve_columns(dims.staff)), "sales_person_id")
-        .join(sized_broadcast(customer_columns(dims.shoppers)), "customer_id")
+        kept.join(_stores(dims), "store_id")
+        .join(_team(dims), "sales_person_id")
+        .join(_customers(dims), "customer_id")
     )
     return joined.select(*STAR_COLUMNS)
 

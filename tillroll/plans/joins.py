@@ -1,8 +1,9 @@
 """Join strategy helpers.
 
-A side is broadcast only after a bounded row count proves it small; otherwise
-the join is left to the planner as a shuffle join, where adaptive execution can
-still switch to a broadcast at run time or split a skewed key's partition.
+A side is broadcast only after a bounded row count proves it fits a byte
+budget; otherwise the join is left to the planner as a shuffle join, where
+adaptive execution can still switch to a broadcast at run time or split a
+skewed key's partition.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension rows are short records; two million of them stay well below the
-# memory an executor gives a broadcast relation.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Memory a broadcast relation may take on every executor.
+BROADCAST_BUDGET_BYTES = 256 * 1024 * 1024
+# Width assumed for a dimension row (ids, names, an address, codes).
+DEFAULT_ROW_BYTES = 128
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -20,6 +22,8 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its size is proven small, else unchanged."""
+def sized_broadcast(df: DataFrame, row_bytes: int = DEFAULT_ROW_BYTES) -> DataFrame:
+    """``df`` marked for broadcast if its rows, at ``row_bytes`` each, are
+    proven to fit the broadcast budget; else unchanged."""
+    max_rows = max(1, BROADCAST_BUDGET_BYTES // max(1, row_bytes))
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df

@@ -138,8 +138,8 @@ def streaming_sales_incentive(
     )
     kept = sales.select("customer_id", "store_id", "sales_person_id", "sales_date", "total_cost")
     enriched = (
-        kept.join(sized_broadcast(enrich.store_columns(dims.stores)), "store_id")
-        .join(sized_broadcast(enrich.resolve_columns(dims.staff)), "sales_person_id")
+        kept.join(sized_broadcast(enrich.store_columns(dims.stores), enrich.DIMENSION_ROW_BYTES), "store_id")
+        .join(sized_broadcast(enrich.resolve_columns(dims.staff), enrich.DIMENSION_ROW_BYTES), "sales_person_id")
         .join(
             sized_broadcast(enrich.customer_columns(dims.shoppers).select("customer_id")),
             "customer_id",
