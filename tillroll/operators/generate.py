@@ -99,7 +99,7 @@ def generate_sales(
 
 
 def write_landing_csv(sales: DataFrame, folder: str) -> None:
-    """Write generated sales as CSV files with the contract header."""
+    """Write generated sales as CSV files with the required header."""
     (
         sales.select(*REQUIRED_COLUMNS)
         .write.mode("overwrite")

@@ -1,8 +1,8 @@
-"""Column contracts and types shared by every stage of the job."""
+"""Column layouts and types shared by every stage of the job."""
 
 from pyspark.sql import types as T
 
-# The eight column names every sales export must carry, in contract order.
+# The eight column names every sales export must carry, in their fixed order.
 REQUIRED_COLUMNS = (
     "customer_id",
     "store_id",
