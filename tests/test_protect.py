@@ -60,3 +60,30 @@ def test_customer_columns_and_rotation(spark, data_dir):
     assert opened.exceptAll(want).count() == 0 and want.exceptAll(opened).count() == 0
     stale = protect.decrypt_columns(rotated, KEY).where(F.col("first_name").isNotNull())
     assert stale.join(want, ["customer_id", "first_name"]).count() == 0
+
+
+def test_gcm_detects_tampering(spark):
+    df = spark.createDataFrame([("Jōzuvo Sunka",), (None,)], "s string")
+    sealed = df.select("s", encrypt(F.col("s"), KEY, mode="GCM").alias("e"))
+    tampered = sealed.withColumn(
+        "t", F.base64(F.concat(F.unbase64("e"), F.lit(b"x").cast("binary")))
+    )
+    got = tampered.select(
+        "s", decrypt(F.col("e"), KEY, mode="GCM").alias("d"), decrypt(F.col("t"), KEY, mode="GCM").alias("x")
+    ).collect()
+    for r in got:
+        assert r.d == r.s
+        assert r.x is None
+
+
+def test_keys_are_redacted_from_plans(spark):
+    from tillroll.session import RECOMMENDED_CONF
+
+    plain = spark.range(1).select(encrypt(F.lit("x"), KEY).alias("e"))
+    assert KEY in plain._jdf.queryExecution().toString()
+    spark.conf.set("spark.sql.redaction.string.regex", RECOMMENDED_CONF["spark.sql.redaction.string.regex"])
+    try:
+        df = spark.range(1).select(encrypt(F.lit("x"), KEY).alias("e"))
+        assert KEY not in df._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.redaction.string.regex")

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keep encryption keys (hex literals) out of plan text and logs.
+    "spark.sql.redaction.string.regex": "[0-9a-fA-F]{32,}",
 }
 
 
