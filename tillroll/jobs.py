@@ -413,3 +413,7 @@ def walk_in_share(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_win_streaks(spark: SparkSession, root: str) -> DataFrame:
     return insights.seller_win_streaks(sales_team_mart_rows(spark, root))
+
+
+def returns_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return insights.returns_by_store_month(conformed_sales(spark, root), _dims(spark, root))

@@ -4,6 +4,8 @@
   anonymous walk-in customer, whose purchases no customer-level report sees.
 * ``seller_win_streaks``: each seller's longest run of consecutive months as a
   store's winner, to tell sustained performance from a single good month.
+* ``returns_by_store_month``: returned goods (negative quantities) per store and
+  month, and how much of them reaches the marts and so lowers incentives.
 
 Both are aggregates whose groups are store-months or a seller's months in one
 store, so no group grows with the number of sales.
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import money_out, month_key
+from tillroll.operators.enrich import ENRICHED_ROWS_SQL, with_drop_reason
 from tillroll.operators.marts import MARTS_SQL
 from tillroll.operators.metrics import (
     DEFAULT_INCENTIVE_RATE,
@@ -89,7 +92,35 @@ def seller_win_streaks(
     )
 
 
+def returns_by_store_month(conformed: DataFrame, dims) -> DataFrame:
+    """Per store and month with a return (quantity below zero): return lines,
+    their amount, and the lines and amount the star join keeps."""
+    returns = with_drop_reason(conformed.where(F.col("quantity") < 0), dims).withColumn(
+        "sales_month", month_key(F.col("sales_date"))
+    )
+    kept = F.col("reason").isNull()
+    zero = F.lit(Decimal("0.00"))
+    return returns.groupBy("store_id", "sales_month").agg(
+        F.count("*").alias("return_rows"),
+        money_out(F.coalesce(F.sum("total_cost"), zero)).alias("return_amount"),
+        F.count(F.when(kept, True)).alias("credited_rows"),
+        money_out(F.coalesce(F.sum(F.when(kept, F.col("total_cost"))), zero)).alias(
+            "credited_amount"
+        ),
+    )
+
+
 # Reference SQL (DuckDB dialect).
+RETURNS_BY_STORE_MONTH_SQL = (
+    ENRICHED_ROWS_SQL
+    + """
+SELECT store_id, strftime(sales_date, '%Y-%m') AS sales_month, count(*) AS return_rows,
+       CAST(coalesce(sum(total_cost), 0) AS DOUBLE) AS return_amount,
+       count(*) FILTER (WHERE reason IS NULL) AS credited_rows,
+       CAST(coalesce(sum(total_cost) FILTER (WHERE reason IS NULL), 0) AS DOUBLE) AS credited_amount
+FROM orphans WHERE quantity < 0 GROUP BY 1, 2"""
+)
+
 WALK_IN_SHARE_SQL = (
     MARTS_SQL
     + f"""
