@@ -46,9 +46,17 @@ def window_customer_day(customer_mart: DataFrame) -> DataFrame:
 
 def customer_daily_total(customer_mart: DataFrame) -> DataFrame:
     """Customer mart rows with the customer's day total as ``sum``, then
-    identical rows kept once (so a day keeps one row per distinct amount)."""
-    rows = with_group_total(customer_mart, ["customer_id", "sales_date"], "total_cost", "sum")
-    return rows.withColumn("sum", money_out(F.col("sum"))).distinct()
+    identical rows kept once (so a day keeps one row per distinct amount).
+
+    Identical rows are collapsed first, with their count, which combines on the
+    map side however often a sale repeats; day totals are summed from those
+    counted rows (amount x count) and joined back to them.
+    """
+    columns = customer_mart.columns
+    counted = customer_mart.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    weighted = counted.withColumn("_weighted", F.col("total_cost") * F.col("_copies"))
+    rows = with_group_total(weighted, ["customer_id", "sales_date"], "_weighted", "sum")
+    return rows.select(*columns, money_out(F.col("sum")).alias("sum"))
 
 
 def window_salesperson_month(sales_team_mart: DataFrame) -> DataFrame:
