@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import month_key
-from tillroll.plans.joins import sized_broadcast
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -38,8 +37,10 @@ def approx_customers_per_store_month(enriched: DataFrame) -> DataFrame:
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate")
     )
     small = sketched.where(F.col("estimate") < EXACT_BELOW).select(*keys)
+    # One row per store-month at most; adaptive execution broadcasts it once
+    # its measured size is known, without a separate pass to check it.
     exact = (
-        rows.join(sized_broadcast(small), keys, "left_semi")
+        rows.join(small, keys, "left_semi")
         .select(*keys, "customer_id")
         .distinct()
         .groupBy(*keys)
