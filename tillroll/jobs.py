@@ -272,7 +272,7 @@ def ledger_complete(spark: SparkSession, root: str) -> DataFrame:
     zone = _landing(spark, root)
     log = ledger_ops.LedgerLog(read_ledger(spark, root), deployment.ledger_dir)
     run_id = ledger_ops.run_id_of(t)
-    batch = batch_plan.current_batch(zone, log.rows(exclude_run=run_id)).checkpoint(eager=True)
+    batch = materialize(spark, batch_plan.current_batch(zone, log.rows(exclude_run=run_id)), "batch")
     log.register(batch, run_id, t)
     log.complete(batch, run_id, t)
     state = ledger_ops.ledger_state(log.rows())
@@ -334,7 +334,7 @@ def jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
-    enriched = enriched_sales(spark, root).checkpoint(eager=True)
+    enriched = materialize(spark, enriched_sales(spark, root), "enriched_sales")
     run_id = ledger_ops.run_id_of(run_time(spark))
     return file_sinks.snapshot_publish(
         {"customer_mart": marts.customer_mart(enriched), "sales_team_mart": marts.sales_team_mart(enriched)},

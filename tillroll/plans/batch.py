@@ -46,6 +46,7 @@ from tillroll.operators.metrics import INCENTIVES_SQL
 from tillroll.operators.quarantine import quarantine, write_quarantine
 from tillroll.plans.joins import sized_broadcast
 from tillroll.schema import SALES_TEAM_MART_SCHEMA, TAKEN
+from tillroll.session import materialize
 from tillroll.sinks import files as file_sinks
 from tillroll.sinks import jdbc
 from tillroll.sources.tables import Dimensions, LandingZone
@@ -168,7 +169,7 @@ def run_sales_batch(
     write_quarantine(rejects, deployment.quarantine(run_id))
     step("quarantine")
 
-    enriched = _enriched(zone, dims, audited).checkpoint(eager=True)
+    enriched = materialize(spark, _enriched(zone, dims, audited), "enriched_sales")
     file_sinks.write_replacing(marts.customer_mart(enriched), deployment.customer_mart)
     step("customer_mart")
     file_sinks.write_replacing(marts.sales_team_mart(enriched), deployment.sales_team_mart)
@@ -211,16 +212,16 @@ def refresh_months(
     team = marts.sales_team_mart(_enriched(zone, dims, audited)).join(
         months, "sales_month", "left_semi"
     )
-    team = team.select(*SALES_TEAM_MART_SCHEMA.fieldNames()).checkpoint(eager=True)
+    team = materialize(spark, team.select(*SALES_TEAM_MART_SCHEMA.fieldNames()), "refreshed_months")
     file_sinks.write_partitions(team, deployment.sales_team_mart_by_month, ("sales_month", "store_id"))
-    fresh = metrics.sales_incentive(team, rate).checkpoint(eager=True)
+    fresh = materialize(spark, metrics.sales_incentive(team, rate), "refreshed_incentives")
 
     db = deployment.database
     try:
         current = jdbc.read_table(spark, db, deployment.incentive_table)
         kept = current.join(months, "sales_month", "left_anti").select(*fresh.columns)
         kept = kept.select(*[kept[c].cast(fresh.schema[c].dataType) for c in fresh.columns])
-        merged = kept.checkpoint(eager=True).unionByName(fresh)
+        merged = materialize(spark, kept, "kept_incentives").unionByName(fresh)
     except Exception as err:  # the table does not exist yet
         if "does not exist" not in str(err) and "not found" not in str(err).lower():
             raise
