@@ -417,3 +417,7 @@ def seller_win_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def returns_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     return insights.returns_by_store_month(conformed_sales(spark, root), _dims(spark, root))
+
+
+def store_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return insights.store_seller_concentration(sales_team_mart_rows(spark, root))

@@ -4,6 +4,8 @@
   anonymous walk-in customer, whose purchases no customer-level report sees.
 * ``seller_win_streaks``: each seller's longest run of consecutive months as a
   store's winner, to tell sustained performance from a single good month.
+* ``store_seller_concentration``: the share of each store-month's sales made
+  by its best seller, to see where one person carries a store.
 * ``returns_by_store_month``: returned goods (negative quantities) per store and
   month, and how much of them reaches the marts and so lowers incentives.
 
@@ -92,6 +94,27 @@ def seller_win_streaks(
     )
 
 
+def store_seller_concentration(sales_team_mart: DataFrame) -> DataFrame:
+    """Per store and month: sellers, the best seller's total, the month's
+    total and the best seller's share of it (NULL when the total is zero or
+    unknown). Tied winners share the same top total."""
+    totals = salesperson_totals(sales_team_mart)
+    per_month = totals.groupBy("store_id", "sales_month").agg(
+        F.count("*").alias("sellers"),
+        F.max("amount").alias("_top"),
+        F.sum("amount").alias("_all"),
+    )
+    share = F.when(F.col("_all") != 0, money_out(F.col("_top")) / money_out(F.col("_all")))
+    return per_month.select(
+        "store_id",
+        "sales_month",
+        "sellers",
+        money_out(F.col("_top")).alias("top_seller_sales"),
+        money_out(F.col("_all")).alias("total_sales"),
+        F.round(share, 6).alias("top_seller_share"),
+    )
+
+
 def returns_by_store_month(conformed: DataFrame, dims) -> DataFrame:
     """Per store and month with a return (quantity below zero): return lines,
     their amount, and the lines and amount the star join keeps."""
@@ -111,6 +134,16 @@ def returns_by_store_month(conformed: DataFrame, dims) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect).
+STORE_SELLER_CONCENTRATION_SQL = (
+    INCENTIVES_SQL
+    + """
+SELECT store_id, sales_month, count(*) AS sellers, CAST(max(amount) AS DOUBLE) AS top_seller_sales,
+       CAST(sum(amount) AS DOUBLE) AS total_sales,
+       CASE WHEN sum(amount) <> 0 THEN round(CAST(max(amount) AS DOUBLE) / CAST(sum(amount) AS DOUBLE), 6)
+       END AS top_seller_share
+FROM totals GROUP BY 1, 2"""
+)
+
 RETURNS_BY_STORE_MONTH_SQL = (
     ENRICHED_ROWS_SQL
     + """
