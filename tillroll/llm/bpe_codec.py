@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokenizing import MEMO_PIECE_CHARS, PieceMemo, load_tokenizer
+from tillroll.llm.tokenizing import MEMO_WORD_CHARS, WordEncoder, WordMemo, byte_letters
 from tillroll.session import materialize
 
-# Words of the broadcast table; with words of at most MEMO_PIECE_CHARS characters
+# Words of the broadcast table; with words of at most MEMO_WORD_CHARS characters
 # it takes at most some tens of MB.
 TABLE_WORDS = 200_000
 # A word with the space before it, or white space as the tokenizer's own pattern
@@ -38,15 +39,20 @@ def split_words(text: str) -> list[str]:
     return [text] if _UNSURE.search(text) else _WORD.findall(text)
 
 
-def _encode(source: str, words: list[str]) -> Iterator[bytes]:
-    """Ids of each word as little-endian 32-bit integers."""
-    for e in load_tokenizer(source).encode_batch_fast(words, add_special_tokens=False):
-        yield np.array(e.ids, "<u4").tobytes()
+def _ids(source: str) -> Callable[[str], bytes]:
+    """Encodes a word to its ids as little-endian 32-bit integers."""
+    encode = WordEncoder(source)
+
+    def ids(word: str) -> bytes:
+        found = encode(word)
+        return struct.pack(f"<{len(found)}I", *found)
+
+    return ids
 
 
 @lru_cache(maxsize=4)
-def _rare_words(source: str) -> PieceMemo:
-    return PieceMemo(lambda words: _encode(source, words))
+def _word_ids(source: str) -> WordMemo:
+    return WordMemo(_ids(source), 2 * TABLE_WORDS)
 
 
 def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int = TABLE_WORDS) -> DataFrame:
@@ -57,14 +63,15 @@ def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int =
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"].dropna():
-                seen.update(w for w in split_words(text) if len(w) <= MEMO_PIECE_CHARS)
-            if len(seen) > size:
+                seen.update(split_words(text))
+            if len(seen) > 2 * size:
                 yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
                 seen.clear()
         if seen:
             yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
     words = docs.select("text").mapInPandas(count, "word string, n long")
+    words = words.where(F.length("word") <= MEMO_WORD_CHARS)
     words = materialize(spark, words.groupBy("word").agg(F.sum("n").alias("n")), "words")
     # Words by the power of two of their count: at most 64 rows.
     steps = words.groupBy(F.floor(F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
@@ -77,7 +84,7 @@ def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int =
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"word": batch["word"], "ids": list(_encode(tokenizer, list(batch["word"])))})
+            yield pd.DataFrame({"word": batch["word"], "ids": batch["word"].map(_ids(tokenizer))})
 
     frequent = words.where(F.col("n") >= F.lit(2.0) ** F.lit(least)).select("word")
     return frequent.mapInPandas(encode, "word string, ids binary")
@@ -87,31 +94,23 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str) -> Da
     """doc_id, ids (binary: little-endian unsigned 32-bit integers) of every row of
     ``docs`` (doc_id, text), as the tokenizer gives them for the whole text without
     added tokens; a null text counts as empty."""
-    table = spark.sparkContext.broadcast(
-        {r.word: bytes(r.ids) for r in word_table(spark, docs, tokenizer).toLocalIterator()}
-    )
+    rows = word_table(spark, docs, tokenizer).collect()
+    table = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in rows})
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        frequent, rare, out = table.value, _rare_words(tokenizer), []
-        for text in texts.fillna(""):
-            words = split_words(text)
-            others = {w for w in words if w not in frequent}
-            rare.learn(others)
-            out.append(b"".join([frequent.get(w) or rare[w] for w in words]))
-            rare.forget_long(others)
-        return pd.Series(out, dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        ids = _word_ids(tokenizer)
+        ids.keep(table.value)
+        for texts in batches:
+            yield texts.fillna("").map(lambda t: b"".join(map(ids.__getitem__, split_words(t))))
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
 @lru_cache(maxsize=4)
 def piece_table(source: str) -> np.ndarray:
-    """The bytes of every id. A byte-level vocabulary writes each byte as one
-    printable character: itself where printable, else one from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    """The bytes of every id."""
+    byte_of = {letter: b for b, letter in byte_letters().items()}
     spec = json.loads(source)
     vocabulary = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
     pieces = np.full(max(vocabulary.values()) + 1, b"", dtype=object)

@@ -20,23 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.tokenizing import PieceMemo, load_tokenizer
+from tillroll.llm.tokenizing import WordEncoder, WordMemo, load_tokenizer
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
+# Words whose counts a worker remembers, at about 150 bytes each.
+MEMO_WORDS = 1_500_000
 # Tokens after a boundary on which both encodings must agree.
 AGREEING_TOKENS = 2
-# Characters that are white space to every tokenizer; others stay inside pieces.
+# Characters that are white space to every tokenizer; others stay inside words.
 _SPACE = " \t\n\r"
-_PIECE = re.compile(r"[^ \t\n\r]+")
+_WORD = re.compile(r"[^ \t\n\r]+")
 
 
 @lru_cache(maxsize=4)
-def _piece_counts(source: str) -> PieceMemo:
-    tokenizer = load_tokenizer(source)
-    return PieceMemo(
-        lambda pieces: map(len, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
-    )
+def _word_counts(source: str) -> WordMemo:
+    encode = WordEncoder(source)
+    return WordMemo(lambda word: len(encode(word)), MEMO_WORDS)
 
 
 def _tokens(tokenizer: Tokenizer, text: str, start: int, end: int) -> list[tuple[int, int, int]]:
@@ -80,17 +80,10 @@ def chunks(
 
 
 def count_tokens(source: str, text: str) -> int:
-    counts, total = _piece_counts(source), 0
-    for chunk in chunks(load_tokenizer(source), text):
-        pieces = _PIECE.findall(chunk)
-        distinct = set(pieces)
-        if not distinct <= counts.keys():
-            counts.learn(distinct)
-            total += sum(map(counts.__getitem__, pieces))
-            counts.forget_long(distinct)
-        else:
-            total += sum(map(counts.__getitem__, pieces))
-    return total
+    counts = _word_counts(source)
+    return sum(
+        sum(map(counts.__getitem__, _WORD.findall(chunk))) for chunk in chunks(load_tokenizer(source), text)
+    )
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:

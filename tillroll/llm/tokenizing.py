@@ -7,16 +7,31 @@ worker builds a tokenizer once and remembers what it has encoded.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable
 from functools import lru_cache
+from typing import Any
 
+import regex
 from tokenizers import Tokenizer
 
-# Pieces one worker remembers before it starts afresh; at about 150 bytes each.
-MEMO_PIECES = 1_000_000
-# Longer pieces are encoded each time they are met.
-MEMO_PIECE_CHARS = 64
+# Longer words are not remembered but encoded each time they are met.
+MEMO_WORD_CHARS = 64
+
+# How byte-level tokenizers split text if their file names no pattern.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Printable ASCII and accented Latin letters, which normalising leaves as they are.
+_PLAIN = re.compile("[ -~\u00c0-\u017f]*")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: the byte's own where
+    it is printable, else one from U+0100 on."""
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in own)
+    return {b: chr(b) for b in own} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -33,22 +48,53 @@ def load_tokenizer(source: str) -> Tokenizer:
     return tokenizer
 
 
-class PieceMemo(dict):
-    """Pieces of text with what ``encode`` gives for them, bounded in size."""
+class WordEncoder:
+    """Encodes single words exactly as the tokenizer does.
+
+    Most of a tokenizer's time goes into normalising and splitting text in general. For
+    a word of plain Latin letters and ASCII symbols this comes to lower case, if the file
+    asks for it, and the file's own pattern; only then are the pieces merged. Other words,
+    and those with a special token in them, take the tokenizer's whole path."""
+
+    def __init__(self, source: str):
+        spec = json.loads(source)
+        steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
+        patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
+        self.split = regex.compile(patterns[0] if patterns else BYTE_LEVEL_PATTERN).findall
+        self.lower = "Lowercase" in json.dumps(spec["normalizer"])
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.tokenizer = load_tokenizer(source)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
+
+    def __call__(self, word: str) -> list[int]:
+        if _PLAIN.fullmatch(word) and not any(s in word for s in self.special):
+            pieces = self.split(word.lower() if self.lower else word)
+            spelt = (p.encode().decode("latin-1").translate(self.letters) for p in pieces)
+            return [t.id for p in spelt for t in self.merge(p)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
+
+class WordMemo(dict):
+    """What ``encode`` gives for each word, worked out when it is first asked for.
+
+    Words given by ``keep`` stay; the others are forgotten when all are more than
+    ``size``."""
+
+    def __init__(self, encode: Callable[[str], Any], size: int):
         super().__init__()
-        self.encode = encode
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces not yet known, each once."""
-        new = [p for p in pieces if p not in self]
-        if len(self) + len(new) > MEMO_PIECES:
-            self.clear()
-            new = list(pieces)
-        self.update(zip(new, self.encode(new)))
-
-    def forget_long(self, pieces: set[str]) -> None:
-        for p in pieces:
-            if len(p) > MEMO_PIECE_CHARS:
-                self.pop(p, None)
+        self.encode, self.size, self.known = encode, size, {}
+
+    def keep(self, known: dict[str, Any]) -> None:
+        if self.known is not known:
+            self.known = known
+            self.update(known)
+
+    def __missing__(self, word: str) -> Any:
+        value = self.encode(word)
+        if len(word) <= MEMO_WORD_CHARS:
+            if len(self) >= self.size:
+                self.clear()
+                self.update(self.known)
+            self[word] = value
+        return value
