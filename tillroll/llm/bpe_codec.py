@@ -21,22 +21,27 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokenizing import MEMO_WORD_CHARS, WordEncoder, WordMemo, byte_letters
+from tillroll.llm.tokenizing import MEMO_WORD_CHARS, WordEncoder, WordMemo, byte_letters, special_tokens
 from tillroll.session import materialize
 
 # Words of the broadcast table; with words of at most MEMO_WORD_CHARS characters
 # it takes at most some tens of MB.
 TABLE_WORDS = 200_000
+# White space as tokenizers see it; Python's own class holds some control characters too.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it, or white space as the tokenizer's own pattern
 # splits it: BPE never merges across these parts.
-_WORD = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-# Characters that only Python counts as white space.
-_UNSURE = re.compile("[\x1c-\x1f]")
+_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
-def split_words(text: str) -> list[str]:
-    """Parts that the tokenizer encodes independently; joined, they give ``text``."""
-    return [text] if _UNSURE.search(text) else _WORD.findall(text)
+def split_words(text: str, special: tuple[str, ...] = ()) -> list[str]:
+    """Parts that the tokenizer encodes independently; joined, they give ``text``.
+
+    ``special`` holds the tokenizer's special tokens, at which it cuts a text first."""
+    if any(s in text for s in special):
+        parts = re.split(f"({'|'.join(map(re.escape, special))})", text)
+        return [w for p in parts for w in _WORD.findall(p)]
+    return _WORD.findall(text)
 
 
 def _ids(source: str) -> Callable[[str], bytes]:
@@ -59,11 +64,13 @@ def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int =
     """word, ids (binary) for the most frequent words of ``docs``: all those that
     occur at least n times, n being the least that keeps the table within ``size``."""
 
+    special = special_tokens(tokenizer)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"].dropna():
-                seen.update(split_words(text))
+                seen.update(split_words(text, special))
             if len(seen) > 2 * size:
                 yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
                 seen.clear()
@@ -83,8 +90,9 @@ def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int =
         least = step
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids = _ids(tokenizer)
         for batch in batches:
-            yield pd.DataFrame({"word": batch["word"], "ids": batch["word"].map(_ids(tokenizer))})
+            yield pd.DataFrame({"word": batch["word"], "ids": batch["word"].map(ids)})
 
     frequent = words.where(F.col("n") >= F.lit(2.0) ** F.lit(least)).select("word")
     return frequent.mapInPandas(encode, "word string, ids binary")
@@ -96,13 +104,14 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str) -> Da
     added tokens; a null text counts as empty."""
     rows = word_table(spark, docs, tokenizer).collect()
     table = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in rows})
+    special = special_tokens(tokenizer)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = _word_ids(tokenizer)
         ids.keep(table.value)
         for texts in batches:
-            yield texts.fillna("").map(lambda t: b"".join(map(ids.__getitem__, split_words(t))))
+            yield texts.fillna("").map(lambda t: b"".join(map(ids.__getitem__, split_words(t, special))))
 
     return docs.select("doc_id", encode("text").alias("ids"))
 

@@ -81,7 +81,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 past["ip"] = _DIGITS.match(text, at).end()
                 if m := _IP.match(text, at):
                     past["ip"] = m.end()
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups()):
+                    if all(len(p) <= 3 and int(p or 0) <= 255 for p in (g.lstrip("0") for g in m.groups())):
                         spans["ip"].append(m.span())
             if at >= past["card"] and (m := _CARD.match(text, at)):
                 past["card"] = m.end()

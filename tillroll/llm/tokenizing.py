@@ -40,6 +40,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=4)
+def special_tokens(source: str) -> tuple[str, ...]:
+    """The strings that the tokenizer takes for one token wherever they stand."""
+    return tuple(t["content"] for t in json.loads(source)["added_tokens"])
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(source: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(source)
@@ -62,7 +68,7 @@ class WordEncoder:
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
         self.split = regex.compile(patterns[0] if patterns else BYTE_LEVEL_PATTERN).findall
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.special = special_tokens(source)
         self.tokenizer = load_tokenizer(source)
         self.merge = self.tokenizer.model.tokenize
         self.letters = byte_letters()
