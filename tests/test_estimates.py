@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 
 from tillroll import jobs
-from tillroll.operators import forecast, hierarchy
+from tillroll.operators import approx, forecast, hierarchy
 
 
 def test_distinct_customers_within_error(spark, data_dir):
@@ -76,11 +76,31 @@ def test_forecast_matches_least_squares(spark, data_dir):
         if r[2] is not None:
             y, m = int(r.sales_month[:4]), int(r.sales_month[5:])
             series.setdefault(r.store_id, []).append((y * 12 + m - 1, float(r[2])))
+    nxt = max(x for points in series.values() for x, _ in points) + 1
     for store, points in series.items():
-        points = sorted(points)[-12:]
+        points = sorted(points)
         x = np.array([p[0] for p in points], dtype=float)
         y = np.array([p[1] for p in points])
-        nxt = x[-1] + 1
-        want = np.polyval(np.polyfit(x, y, 1), nxt) if len(points) >= 3 else y.mean()
+        want = np.polyval(np.polyfit(x, y, 1), nxt) if len(points) >= 2 else y.mean()
         assert abs(out[store].forecast_sales - round(want, 2)) < 0.05
-        assert out[store].forecast_month == f"{int(nxt // 12):04d}-{int(nxt % 12) + 1:02d}"
+        assert out[store].forecast_month == f"{nxt // 12:04d}-{nxt % 12 + 1:02d}"
+
+
+def test_a_deep_hierarchy_is_complete(spark):
+    # A made-up chain in which everyone reports to the one before.
+    staff = spark.createDataFrame(
+        [(i, i - 1 if i else None, "Y") for i in range(70)], "id bigint, manager_id bigint, is_manager string"
+    )
+    mart = spark.createDataFrame(
+        [(69, "2024-01", Decimal("3.00"))], "sales_person_id bigint, sales_month string, total_cost decimal(18,2)"
+    )
+    got = hierarchy.manager_team_totals(mart, staff).collect()
+    assert {(r.manager_id, r.team_sales) for r in got} == {(i, 3.0) for i in range(70)}
+
+
+def test_small_groups_are_exact_even_without_a_month(spark):
+    rows = spark.range(99 * 50).selectExpr(
+        "id div 99 AS store_id", "cast(null AS date) AS sales_date", "hash(id) AS customer_id"
+    )
+    got = approx.approx_customers_per_store_month(rows).collect()
+    assert {r.approx_customers for r in got} == {99.0} and len(got) == 50

@@ -14,13 +14,13 @@ def _plan(df) -> str:
 
 
 def test_star_join_broadcasts_and_parses_once(spark, data_dir):
-    plan = _plan(jobs.sales_incentive(spark, f"{data_dir}/sf0.001"))
+    plan = _plan(jobs.sales_incentive_rows(spark, f"{data_dir}/sf0.001"))
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
     # The parse only ever runs inside a generator, never copied into a filter,
     # a projection or a join key.
-    parsing = [line for line in plan.split("\n") if "from_csv(" in line]
-    assert parsing and all("Generate inline(array(from_csv(" in line for line in parsing)
+    parsing = [line for line in plan.split("\n") if "regexp_extract_all(" in line]
+    assert parsing and all("Generate explode(array(" in line for line in parsing)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 

@@ -34,7 +34,7 @@ def test_partitioned_sink_rewrites_only_given_months(spark, data_dir):
     assert back.schema == mart.schema and _multiset(back) == _multiset(mart)
     month = mart.agg(F.min("sales_month")).first()[0]
     changed = mart.where(F.col("sales_month") == month).withColumn("total_cost", F.lit(Decimal("1.00")))
-    file_sinks.write_partitions(changed, folder, ("sales_month", "store_id"))
+    file_sinks.replace_months(changed, folder, [month])
     after = file_sinks.read_partitions(spark, folder, mart.schema)
     want = mart.where(F.col("sales_month") != month).unionByName(changed)
     assert _multiset(after) == _multiset(want)
@@ -81,3 +81,37 @@ def test_month_refresh_replaces_only_its_months(spark, data_dir):
     assert table.where("sales_month = '1999-01'").count() == 1
     assert table.where("total_sales = -1.0").count() == 0
     assert table.where("sales_month <> '1999-01'").count() == everything.count()
+
+
+def test_a_rewritten_month_keeps_no_old_store(spark, scratch):
+    schema = "store_id long, sales_month string, total_cost double"
+    path = f"{scratch}/months"
+    old = spark.createDataFrame([(1, "2024-01", 1.0), (2, "2024-01", 2.0), (2, "2024-02", 3.0)], schema)
+    file_sinks.partitioned_sink(old, path)
+    new = spark.createDataFrame([(1, "2024-01", 9.0)], schema)
+    file_sinks.replace_months(new, path, ["2024-01"])
+    back = file_sinks.read_partitions(spark, path, old.schema)
+    assert {tuple(r) for r in back.collect()} == {(1, "2024-01", 9.0), (2, "2024-02", 3.0)}
+
+
+def test_only_given_months_change_in_the_database(spark):
+    db = jdbc.Database.from_session(spark)
+    schema = "sales_month string, amount double"
+    for rows, months in (
+        ([("2024-01", 1.0), ("2024-02", 2.0)], ["2024-01", "2024-02"]),
+        ([("2024-02", 5.0)], ["2024-02", "2024-03"]),
+        ([], ["2024-04"]),
+    ):
+        jdbc.replace_rows(spark.createDataFrame(rows, schema), db, "month_amounts", "sales_month", months)
+    assert {tuple(r) for r in jdbc.read_table(spark, db, "month_amounts").collect()} == {("2024-01", 1.0), ("2024-02", 5.0)}
+
+
+def test_publishing_twice_leaves_one_copy(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job, rows in (
+        (jobs.customer_mart, jobs.customer_mart_rows),
+        (jobs.sales_team_mart, jobs.sales_team_mart_rows),
+        (jobs.sales_incentive, jobs.sales_incentive_rows),
+    ):
+        job(spark, root)
+        assert job(spark, root).count() == rows(spark, root).count()

@@ -1,28 +1,16 @@
-"""CSV handling on raw text lines, executed inside Spark's own CSV parser.
+"""CSV handling on raw text lines with built-in functions.
 
-Lines arrive as text. A line is split with ``from_csv`` (comma separator,
-double-quote quoting, ``""`` escapes), which runs JVM-side per row, so no Python
-touches the data. ``from_csv`` needs a fixed struct width; callers pass a bound
-on the widest header, computed once per run from the header lines.
+A line is cut into fields by a possessive pattern (comma separator, double-quote
+quoting, ``""`` escapes), so the time is linear in the line and no line is parsed to
+the width of another. No Python touches the data.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark CSV options that give plain RFC-4180 field splitting: quotes are escaped
-# by doubling, nothing is trimmed, and an empty field reads as NULL.
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# Appended as one extra field so the parser reveals how many fields a header has.
-# A private-use code point never occurs in exported text.
-WIDTH_SENTINEL = "\ue000"
+# A comma, then a quoted field (up to its closing quote or the end) or a bare one.
+FIELD = r''',("(?:[^"]++|"")*+(?:"|\z)|[^,]*+)'''
+QUOTED = r'''^"((?:[^"]++|"")*+)'''
 
 
 def strip_cr(line: Column) -> Column:
@@ -35,50 +23,26 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def field_count_bound(line: Column) -> Column:
-    """An upper bound on the number of CSV fields: commas plus one."""
-    return F.size(F.split(line, ",", -1))
-
-
-def _struct_ddl(slots: list[str]) -> str:
-    return ", ".join(f"{c} STRING" for c in slots)
-
-
-def with_fields(df: DataFrame, text: str, width: int, out: str = "fields") -> DataFrame:
-    """``df`` plus ``out``: the CSV fields of column ``text`` as exactly ``width``
-    strings. Fields are unquoted; empty fields and fields missing from a short
-    line are NULL; fields beyond ``width`` are dropped.
+def with_fields(df: DataFrame, text: str, out: str = "fields") -> DataFrame:
+    """``df`` plus ``out``: the CSV fields of column ``text`` as an array of strings.
+    Fields are unquoted and empty ones are NULL; a NULL text has a NULL array.
 
-    The parser runs inside a generator (``inline`` of a one-element array), so
-    it is evaluated once per row: the optimizer can neither copy the parse into
-    pushed-down filters and join keys nor collapse it into later projections.
+    The split runs inside a generator (``explode`` of a one-element array), so it is
+    evaluated once per row: the optimizer can neither copy it into pushed-down filters
+    and join keys nor collapse it into later projections.
     """
-    slots = [f"_f{i}" for i in range(width)]
-    parsed = F.from_csv(F.col(text), _struct_ddl(slots), CSV_OPTIONS)
-    spread = F.inline(F.array(parsed))
-    return (
-        df.select("*", spread)
-        .withColumn(out, F.array(*[F.col(c) for c in slots]))
-        .drop(*slots)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col(text)), F.lit(FIELD), 1)
+    value = F.transform(
+        raw,
+        lambda t: F.when(
+            F.startswith(t, F.lit('"')), F.replace(F.regexp_extract(t, QUOTED, 1), F.lit('""'), F.lit('"'))
+        ).otherwise(t),
     )
+    return df.select("*", F.explode(F.array(F.transform(value, lambda v: F.nullif(v, F.lit(""))))).alias(out))
 
 
-def with_header_names(df: DataFrame, header: str, width: int, out: str = "names") -> DataFrame:
-    """``df`` plus ``out``: the names of header line ``header``, blank names as
-    '' and without padding; NULL when there is no header line.
-
-    ``width`` must exceed the header's field count. A sentinel field appended to
-    the line marks where the header ends; if an unterminated quote swallows it,
-    the names are an empty array and the header counts as unreadable.
-    """
-    marked = df.withColumn("_marked", F.concat(F.col(header), F.lit("," + WIDTH_SENTINEL)))
-    parsed = with_fields(marked, "_marked", width + 1, "_fields")
-    end = F.array_position(F.col("_fields"), WIDTH_SENTINEL)
-    names = F.transform(
-        F.slice(F.col("_fields"), 1, F.greatest(end - 1, F.lit(0)).cast("int")),
-        lambda n: F.coalesce(n, F.lit("")),
-    )
-    cleaned = F.when(end > 0, names).otherwise(F.array().cast("array<string>"))
-    return parsed.withColumn(out, F.when(F.col(header).isNotNull(), cleaned)).drop(
-        "_marked", "_fields"
-    )
+def with_header_names(df: DataFrame, header: str, out: str = "names") -> DataFrame:
+    """``df`` plus ``out``: the names of header line ``header``, blank names as '';
+    NULL when there is no header line."""
+    named = with_fields(df, header, out)
+    return named.withColumn(out, F.transform(out, lambda n: F.coalesce(n, F.lit(""))))

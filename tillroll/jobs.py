@@ -28,7 +28,7 @@ from tillroll.operators import (
 from tillroll.operators import ledger as ledger_ops
 from tillroll.operators import quarantine as quarantine_ops
 from tillroll.plans import batch as batch_plan
-from tillroll.session import checkpoint_root, fresh_folder, materialize, run_time
+from tillroll.session import checkpoint_root, fresh_folder, materialize, run_time, warehouse_root
 from tillroll.sinks import files as file_sinks
 from tillroll.sinks import jdbc as jdbc_sinks
 from tillroll.sources.tables import Dimensions, LandingZone, read_ledger
@@ -133,11 +133,16 @@ def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, root: str) -> DataFrame:
-    return customer_mart_rows(spark, root)
+    """Publish the customer mart, replacing the previous one."""
+    return file_sinks.file_sink(customer_mart_rows(spark, root), f"{warehouse_root(spark)}/customer_mart")
 
 
 def sales_team_mart(spark: SparkSession, root: str) -> DataFrame:
-    return sales_team_mart_rows(spark, root)
+    """Publish the sales-team mart and a copy by month and store, replacing the previous ones."""
+    folder = f"{warehouse_root(spark)}/sales_team_mart"
+    mart = file_sinks.file_sink(sales_team_mart_rows(spark, root), folder)
+    file_sinks.write_partitions(mart, f"{folder}_by_month", ("sales_month", "store_id"))
+    return mart
 
 
 def customer_daily_total(spark: SparkSession, root: str) -> DataFrame:
@@ -167,10 +172,16 @@ def rank_in_store_month(spark: SparkSession, root: str) -> DataFrame:
     return metrics.rank_in_store_month(sales_team_mart_rows(spark, root))
 
 
-def sales_incentive(spark: SparkSession, root: str) -> DataFrame:
+def sales_incentive_rows(spark: SparkSession, root: str) -> DataFrame:
     return metrics.sales_incentive(sales_team_mart_rows(spark, root))
 
 
+def sales_incentive(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the incentives, replacing the database's previous table."""
+    db = jdbc_sinks.Database.from_session(spark)
+    return jdbc_sinks.jdbc_sink(sales_incentive_rows(spark, root), db, batch_plan.INCENTIVE_TABLE)
+
+
 def monthly_winners(spark: SparkSession, root: str) -> DataFrame:
     return metrics.monthly_winners(sales_team_mart_rows(spark, root))
 
@@ -328,8 +339,7 @@ def partitioned_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def jdbc_sink(spark: SparkSession, root: str) -> DataFrame:
-    db = jdbc_sinks.Database.from_session(spark)
-    return jdbc_sinks.jdbc_sink(sales_incentive(spark, root), db, batch_plan.INCENTIVE_TABLE)
+    return sales_incentive(spark, root)
 
 
 def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:

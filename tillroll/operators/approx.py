@@ -1,10 +1,8 @@
 """Sketch-based estimates per store and month.
 
-Distinct customers come from a HyperLogLog++ sketch that combines on the map
-side, so no (store, month, customer) triple is shuffled. Sketches are close but
-not exact for small groups, so groups whose estimate is small are recounted
-exactly; only those groups' customers are shuffled, and their number is bounded
-by the recount threshold times the number of store-months.
+Distinct customers come from a theta sketch that combines on the map side, so no
+(store, month, customer) triple is shuffled. It is exact up to its size, 16,384
+customers, and within about 1% beyond.
 
 Quantiles come from Spark's Greenwald-Khanna sketch (``percentile_approx``),
 whose rank error is at most n / accuracy.
@@ -17,11 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.values import month_key
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups estimated below this are recounted exactly. Far above 100 in sketch
-# standard deviations, so every group with fewer than 100 customers is exact.
-EXACT_BELOW = 200
+# The distinct-count sketch keeps 2 ** 14 hashes.
+DISTINCT_LOG_SIZE = 14
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -31,24 +26,9 @@ def _by_store_month(enriched: DataFrame) -> DataFrame:
 
 
 def approx_customers_per_store_month(enriched: DataFrame) -> DataFrame:
-    rows = _by_store_month(enriched)
-    keys = ["store_id", "sales_month"]
-    sketched = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate")
-    )
-    small = sketched.where(F.col("estimate") < EXACT_BELOW).select(*keys)
-    # One row per store-month at most; adaptive execution broadcasts it once
-    # its measured size is known, without a separate pass to check it.
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .select(*keys, "customer_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count("customer_id").alias("exact"))
-    )
-    return sketched.join(exact, keys, "left").select(
-        *keys,
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_customers"),
+    sketch = F.theta_sketch_agg("customer_id", DISTINCT_LOG_SIZE)
+    return _by_store_month(enriched).groupBy("store_id", "sales_month").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("approx_customers")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import field_count_bound, strip_cr, with_header_names
+from tillroll.functions.csv_text import strip_cr, with_header_names
 from tillroll.operators.files import csv_objects
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources.tables import LandingZone
@@ -31,7 +31,7 @@ def _required() -> F.Column:
 
 @dataclass(frozen=True)
 class HeaderAudit:
-    """Audited CSV files and the field width the data lines must be parsed to.
+    """Audited CSV files.
 
     ``files`` has one row per CSV object: path, modification_time, length, header
     (line 0 without its CR, NULL when the file has no lines), names, verdict,
@@ -40,7 +40,6 @@ class HeaderAudit:
     """
 
     files: DataFrame
-    width: int
 
     @property
     def accepted(self) -> DataFrame:
@@ -55,21 +54,18 @@ def header_lines(zone: LandingZone) -> DataFrame:
 
 
 def audit_headers(zone: LandingZone) -> HeaderAudit:
-    """Audit every CSV object's header; one small aggregate bounds the width."""
+    """Audit every CSV object's header."""
     headers = header_lines(zone)
     csv = csv_objects(zone).join(headers, "path", "left")
-    csv = csv.persist(StorageLevel.MEMORY_AND_DISK)
-    bound = csv.agg(F.max(field_count_bound(F.col("header")))).first()[0] or 1
 
     required = _required()
     has_header = F.col("header").isNotNull()
-    audited = with_header_names(csv, "header", int(bound))
+    audited = with_header_names(csv, "header")
     n = F.col("names")
-    unreadable = has_header & (F.size(n) == 0)
     blank_or_twice = F.exists(n, lambda x: x == "") | (
         F.size(F.array_distinct(n)) < F.size(n)
     )
-    missing = F.when(~has_header | unreadable, required).otherwise(
+    missing = F.when(~has_header, required).otherwise(
         F.filter(required, lambda r: ~F.array_contains(n, r))
     )
     extra = F.when(~has_header, F.array().cast("array<string>")).otherwise(
@@ -81,7 +77,7 @@ def audit_headers(zone: LandingZone) -> HeaderAudit:
         .withColumn(
             "verdict",
             F.when(~has_header, F.lit(EMPTY))
-            .when(unreadable | blank_or_twice, F.lit(BAD_HEADER))
+            .when(blank_or_twice, F.lit(BAD_HEADER))
             .when(F.size("missing") > 0, F.lit(MISSING_COLUMNS))
             .otherwise(F.lit(OK)),
         )
@@ -95,9 +91,7 @@ def audit_headers(zone: LandingZone) -> HeaderAudit:
             lambda i: (i <= F.size(n)) & ~F.array_contains(required, F.element_at(n, i)),
         ),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    # Every header has at most ``bound`` fields, so data lines parsed to that
-    # width keep every named column.
-    return HeaderAudit(audited, int(bound))
+    return HeaderAudit(audited)
 
 
 def schema_audit(zone: LandingZone) -> DataFrame:

@@ -1,11 +1,10 @@
 """Data lines of the landing CSV files turned into the typed sales fact.
 
 Data lines (line_no >= 1, non-empty after one trailing CR is removed) are joined
-to their file's audited header to learn column positions, split by Spark's CSV
-parser, and cast. Binding is by name, so files with reordered or extra columns
-land in the same columns. The per-file side is broadcast when its row count is
-proven small; otherwise the join shuffles on path and adaptive execution splits
-a file that holds a large share of all lines.
+to their file's audited header to learn column positions, split into fields and
+cast. Binding is by name, so files with reordered or extra columns land in the same
+columns. Adaptive execution chooses the join from measured sizes and splits a file
+that holds a large share of all lines.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from tillroll.operators.audit import (
     sql_integer,
     sql_unquote,
 )
-from tillroll.plans.joins import sized_broadcast
 from tillroll.schema import CONFORMED_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, REQUIRED_COLUMNS
 from tillroll.sources.tables import LandingZone
 
@@ -40,25 +38,11 @@ def data_lines(zone: LandingZone) -> DataFrame:
     )
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Lines spread over every core before the CSV parse when the input comes
-    in fewer splits than the cluster has cores (a small table, one row group).
-    Hashing on (path, line_no) keeps a large file from landing in one task. A
-    large input already has many more splits than cores and is left as read."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "path", "line_no")
-
-
-def _lines_with_layout(zone: LandingZone, files: DataFrame, audit: HeaderAudit) -> DataFrame:
+def _lines_with_layout(zone: LandingZone, files: DataFrame) -> DataFrame:
     layout = files.select(
         "path", "names", "extra_pos", *[f"pos_{c}" for c in REQUIRED_COLUMNS]
     )
-    lines = spread_for_parsing(data_lines(zone))
-    # A layout row holds a path, the header names and ten positions.
-    layout = sized_broadcast(layout, row_bytes=512)
-    return with_fields(lines.join(layout, "path"), "text", audit.width)
+    return with_fields(data_lines(zone).join(layout, "path"), "text")
 
 
 def csv_scan(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:
@@ -67,12 +51,14 @@ def csv_scan(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:
     or missing). No type is inferred."""
     audit = audit or audit_headers(zone)
     files = audit.files.where(F.col("verdict") != EMPTY)
-    rows = _lines_with_layout(zone, files, audit)
+    rows = _lines_with_layout(zone, files)
     return rows.select(
         "path",
         "line_no",
         "names",
-        F.posexplode(F.slice("fields", 1, F.size("names"))).alias("position", "value"),
+        F.posexplode(
+            F.transform("names", lambda _, i: F.try_element_at(F.col("fields"), i + 1))
+        ).alias("position", "value"),
     ).select(
         "path",
         "line_no",
@@ -110,14 +96,14 @@ def conform_columns(zone: LandingZone, audit: HeaderAudit | None = None) -> Data
     Unparseable values become NULL and the row stays; total_cost is trusted.
     """
     audit = audit or audit_headers(zone)
-    return _typed(_lines_with_layout(zone, audit.accepted, audit)).select(*CONFORMED_COLUMNS)
+    return _typed(_lines_with_layout(zone, audit.accepted)).select(*CONFORMED_COLUMNS)
 
 
 def fold_extra_columns(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:
     """For files with extra columns: each data line's extra values joined by ', '."""
     audit = audit or audit_headers(zone)
     files = audit.accepted.where(F.size("extra_pos") > 0)
-    return _typed(_lines_with_layout(zone, files, audit)).select(
+    return _typed(_lines_with_layout(zone, files)).select(
         "path", "line_no", "additional_columns"
     )
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.conform import CONFORMED_ROWS_SQL
-from tillroll.plans.joins import sized_broadcast
 from tillroll.sources.tables import Dimensions
 
 # Width assumed for a dimension row with names and an address.
@@ -74,15 +73,15 @@ def resolve_columns(staff: DataFrame) -> DataFrame:
 
 
 def _customers(dims: Dimensions) -> DataFrame:
-    return sized_broadcast(customer_columns(dims.shoppers), DIMENSION_ROW_BYTES)
+    return customer_columns(dims.shoppers)
 
 
 def _stores(dims: Dimensions) -> DataFrame:
-    return sized_broadcast(store_columns(dims.stores), DIMENSION_ROW_BYTES)
+    return store_columns(dims.stores)
 
 
 def _team(dims: Dimensions) -> DataFrame:
-    return sized_broadcast(resolve_columns(dims.staff), DIMENSION_ROW_BYTES)
+    return resolve_columns(dims.staff)
 
 
 def join_customer(sales: DataFrame, dims: Dimensions) -> DataFrame:
@@ -142,8 +141,8 @@ def star_enrich(sales: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def _flag_known(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    known = keys.select(F.col(key)).distinct().withColumn(flag, F.lit(True))
-    return df.join(sized_broadcast(known), key, "left").withColumn(
+    known = keys.select(F.col(key)).withColumn(flag, F.lit(True))
+    return df.join(known, key, "left").withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False))
     )
 

@@ -1,16 +1,15 @@
 """Next month's sales per store from its monthly history.
 
-For each store the monthly totals of the last ``window`` months with sales are
-fitted with a least-squares line (Spark's ``regr_slope`` / ``regr_intercept``
-aggregates, over a month index) and extended one month past the store's last
-month. Stores with fewer than three months fall back to their mean. Everything
-is one aggregate per store, so the work grows with the number of store-months,
-not sales.
+Each store's monthly totals are fitted with a least-squares line (Spark's regression
+aggregates, over a month index), which is extended to the month after the newest sale
+of all stores. A store with one month of sales has no slope; its line is level.
+Everything is one aggregate per store, so the work grows with the number of
+store-months, not sales.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import money_out
@@ -20,33 +19,31 @@ def _month_index(month: F.Column) -> F.Column:
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
 
 
-def monthly_sales_forecast(sales_team_mart: DataFrame, window: int = 12) -> DataFrame:
+def monthly_sales_forecast(sales_team_mart: DataFrame) -> DataFrame:
+    """store_id, forecast_month (the same for all stores), forecast_sales and
+    history_months, the number of months with sales."""
     monthly = (
-        sales_team_mart.groupBy("store_id", "sales_month")
+        sales_team_mart.where(F.col("sales_month").isNotNull())
+        .groupBy("store_id", "sales_month")
         .agg(F.sum("total_cost").alias("amount"))
         .where(F.col("amount").isNotNull())
         .withColumn("x", _month_index(F.col("sales_month")))
         .withColumn("y", money_out(F.col("amount")))
     )
-    recent = Window.partitionBy("store_id").orderBy(F.col("x").desc())
-    history = monthly.withColumn("_age", F.row_number().over(recent)).where(F.col("_age") <= window)
-    fit = history.groupBy("store_id").agg(
+    fit = monthly.groupBy("store_id").agg(
         F.count("*").alias("history_months"),
         F.max("x").alias("last_x"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.avg("y").alias("mean"),
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
     )
-    next_x = F.col("last_x") + 1
-    trend = F.col("intercept") + F.col("slope") * next_x
-    use_trend = (F.col("history_months") >= 3) & F.col("slope").isNotNull()
-    month = F.format_string(
-        "%04d-%02d", F.floor(next_x / 12).cast("int"), (next_x % 12 + 1).cast("int")
-    )
-    return fit.select(
+    # One row: the month that all stores are forecast for.
+    target = fit.agg((F.max("last_x") + 1).alias("next_x"))
+    x = F.col("next_x")
+    month = F.format_string("%04d-%02d", F.floor(x / 12).cast("int"), (x % 12 + 1).cast("int"))
+    return fit.join(F.broadcast(target)).select(
         "store_id",
         month.alias("forecast_month"),
-        F.round(F.when(use_trend, trend).otherwise(F.col("mean")), 2).alias("forecast_sales"),
+        F.round(F.col("mean_y") + F.col("slope") * (x - F.col("mean_x")), 2).alias("forecast_sales"),
         F.col("history_months").cast("bigint"),
-        F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("mean")).alias("method"),
     )

@@ -18,7 +18,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.joins import sized_broadcast
 from tillroll.plans.numbering import dense_numbers
 from tillroll.schema import MONEY, REQUIRED_COLUMNS
 
@@ -80,11 +79,11 @@ def generate_sales(
     )
     rows = (
         draws.join(customers, "idx")
-        .join(sized_broadcast(store_idx), "s_idx")
-        .join(sized_broadcast(sizes), "store_id")
+        .join(store_idx, "s_idx")
+        .join(sizes, "store_id")
         .withColumn("p_idx", _draw(seed, "sales_person", F.col("team_size")))
-        .join(sized_broadcast(team.drop("team_size")), ["store_id", "p_idx"])
-        .join(sized_broadcast(items), "i_idx")
+        .join(team.drop("team_size"), ["store_id", "p_idx"])
+        .join(items, "i_idx")
     )
     return rows.select(
         "customer_id",

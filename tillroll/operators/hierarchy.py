@@ -1,48 +1,39 @@
 """Monthly sales rolled up the management hierarchy, at any depth.
 
 The reporting closure (every person paired with each manager above them, and
-with themselves) is built by repeated joins of the manager links until no new
-pair appears; a set difference per round makes cycles terminate. The staff
-table is small and fixed for a deployment, so each round is a broadcast join.
+with themselves) is built by joining known chains end to end until no new pair
+appears. That doubles their length each time, and repeated pairs are dropped, so
+cycles terminate.
 Sales are first reduced to one row per salesperson and month, so the closure
 join multiplies only those totals, never individual sales.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import money_out
 from tillroll.operators.marts import MARTS_SQL
-from tillroll.plans.joins import sized_broadcast
+from tillroll.session import materialize
 
 
-def reporting_closure(staff: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reporting_closure(staff: DataFrame) -> DataFrame:
     """(member, manager) for every manager whose chain reaches the member,
-    plus (person, person). The loop runs once per level of the hierarchy."""
-    links = sized_broadcast(
-        staff.where(F.col("manager_id").isNotNull()).select(
-            F.col("id").cast("bigint").alias("via"), F.col("manager_id").cast("bigint").alias("up")
-        )
-    )
-    pairs = staff.select(
-        F.col("id").cast("bigint").alias("member"), F.col("id").cast("bigint").alias("manager")
-    ).distinct()
-    frontier = pairs
-    for _ in range(max_rounds):
-        step = (
-            frontier.join(links, frontier["manager"] == links["via"])
-            .select("member", F.col("up").alias("manager"))
-            .distinct()
-        )
-        new = step.subtract(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-        if new.isEmpty():
-            break
-        pairs = pairs.unionByName(new).persist(StorageLevel.MEMORY_AND_DISK)
-        frontier = new
-    return pairs
+    plus (person, person)."""
+    spark = staff.sparkSession
+    person = F.col("id").cast("bigint").alias("member")
+    own = staff.select(person, F.col("id").cast("bigint").alias("manager"))
+    links = staff.where("manager_id is not null").select(person, F.col("manager_id").cast("bigint").alias("manager"))
+    pairs = materialize(spark, own.union(links).distinct(), "reporting_pairs")
+    known = pairs.count()
+    while True:
+        upper = pairs.select(F.col("member").alias("via"), F.col("manager").alias("up"))
+        longer = pairs.join(upper, F.col("manager") == F.col("via")).select("member", F.col("up").alias("manager"))
+        pairs = materialize(spark, pairs.union(longer).distinct(), "reporting_pairs")
+        before, known = known, pairs.count()
+        if known == before:
+            return pairs
 
 
 def manager_team_totals(sales_team_mart: DataFrame, staff: DataFrame) -> DataFrame:
@@ -56,7 +47,7 @@ def manager_team_totals(sales_team_mart: DataFrame, staff: DataFrame) -> DataFra
     )
     closure = reporting_closure(staff).join(managers, "manager", "left_semi")
     joined = per_seller.join(
-        sized_broadcast(closure), per_seller["sales_person_id"] == closure["member"]
+        closure, per_seller["sales_person_id"] == closure["member"]
     )
     return joined.groupBy(F.col("manager").alias("manager_id"), "sales_month").agg(
         money_out(F.sum("amount")).alias("team_sales"),

@@ -44,7 +44,6 @@ from tillroll.operators.ledger import (
 )
 from tillroll.operators.metrics import INCENTIVES_SQL
 from tillroll.operators.quarantine import quarantine, write_quarantine
-from tillroll.plans.joins import sized_broadcast
 from tillroll.schema import SALES_TEAM_MART_SCHEMA, TAKEN
 from tillroll.session import materialize
 from tillroll.sinks import files as file_sinks
@@ -206,27 +205,14 @@ def refresh_months(
 ) -> DataFrame:
     """Recompute incentives for the months the batch touches, over all accepted
     files, rewriting only those months' mart partitions and incentive rows."""
-    months = affected_months(zone, ledger).select("sales_month")
-    audited = audit_ops.audit_headers(zone)
-    months = sized_broadcast(months)
-    team = marts.sales_team_mart(_enriched(zone, dims, audited)).join(
-        months, "sales_month", "left_semi"
-    )
-    team = materialize(spark, team.select(*SALES_TEAM_MART_SCHEMA.fieldNames()), "refreshed_months")
-    file_sinks.write_partitions(team, deployment.sales_team_mart_by_month, ("sales_month", "store_id"))
+    # Calendar months: a short list however many sales there are.
+    months = [r.sales_month for r in affected_months(zone, ledger).select("sales_month").collect()]
+    team = marts.sales_team_mart(_enriched(zone, dims, audit_ops.audit_headers(zone)))
+    team = team.where(F.col("sales_month").isin(months)).select(*SALES_TEAM_MART_SCHEMA.fieldNames())
+    team = materialize(spark, team, "refreshed_months")
+    file_sinks.replace_months(team, deployment.sales_team_mart_by_month, months)
     fresh = materialize(spark, metrics.sales_incentive(team, rate), "refreshed_incentives")
-
-    db = deployment.database
-    try:
-        current = jdbc.read_table(spark, db, deployment.incentive_table)
-        kept = current.join(months, "sales_month", "left_anti").select(*fresh.columns)
-        kept = kept.select(*[kept[c].cast(fresh.schema[c].dataType) for c in fresh.columns])
-        merged = materialize(spark, kept, "kept_incentives").unionByName(fresh)
-    except Exception as err:  # the table does not exist yet
-        if "does not exist" not in str(err) and "not found" not in str(err).lower():
-            raise
-        merged = fresh
-    jdbc.replace_table(merged, db, deployment.incentive_table)
+    jdbc.replace_rows(fresh, deployment.database, deployment.incentive_table, "sales_month", months)
     return fresh
 
 

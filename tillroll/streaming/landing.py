@@ -28,7 +28,6 @@ from tillroll.functions.values import full_name, month_key
 from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, metrics
 from tillroll.operators.quarantine import quarantine
-from tillroll.plans.joins import sized_broadcast
 from tillroll.schema import CONFORMED_COLUMNS, FACT_SCHEMA
 from tillroll.sources.tables import Dimensions, LandingZone
 
@@ -120,7 +119,7 @@ def landing_stream_ingest(
 
 def read_fact(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     return (
-        spark.read.schema(CONFORMED_SCHEMA.add("batch_id", T.LongType()))
+        spark.read.schema(T.StructType([*CONFORMED_SCHEMA, T.StructField("batch_id", T.LongType())]))
         .parquet(layout.fact)
         .select(*CONFORMED_COLUMNS)
     )
@@ -138,10 +137,10 @@ def streaming_sales_incentive(
     )
     kept = sales.select("customer_id", "store_id", "sales_person_id", "sales_date", "total_cost")
     enriched = (
-        kept.join(sized_broadcast(enrich.store_columns(dims.stores), enrich.DIMENSION_ROW_BYTES), "store_id")
-        .join(sized_broadcast(enrich.resolve_columns(dims.staff), enrich.DIMENSION_ROW_BYTES), "sales_person_id")
+        kept.join(enrich.store_columns(dims.stores), "store_id")
+        .join(enrich.resolve_columns(dims.staff), "sales_person_id")
         .join(
-            sized_broadcast(enrich.customer_columns(dims.shoppers).select("customer_id")),
+            enrich.customer_columns(dims.shoppers).select("customer_id"),
             "customer_id",
         )
     )
