@@ -27,6 +27,8 @@ from tillroll.session import materialize
 # Words of the broadcast table; with words of at most MEMO_WORD_CHARS characters
 # it takes at most some tens of MB.
 TABLE_WORDS = 200_000
+# Words that a task counts before it passes them on; Spark adds up what repeats.
+COUNTED_WORDS = 100_000
 # White space as tokenizers see it; Python's own class holds some control characters too.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it, or white space as the tokenizer's own pattern
@@ -71,9 +73,9 @@ def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int =
         for batch in batches:
             for text in batch["text"].dropna():
                 seen.update(split_words(text, special))
-            if len(seen) > 2 * size:
-                yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
-                seen.clear()
+                if len(seen) > COUNTED_WORDS:
+                    yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+                    seen.clear()
         if seen:
             yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
