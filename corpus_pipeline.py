@@ -44,8 +44,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """doc_id, the token ids (little-endian unsigned 32-bit integers) and the text they
     decode to."""
-    tokenizer = read_tokenizer("byte_bpe_50k.json")
-    return bpe_codec.decode_documents(bpe_codec.encode_documents(spark, docs, tokenizer), tokenizer)
+    return bpe_codec.encode_and_decode(spark, docs, read_tokenizer("byte_bpe_50k.json"))
 
 
 STAGES = [

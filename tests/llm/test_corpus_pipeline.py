@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from tests.llm.helpers import ODD_TEXTS, documents
-from tillroll.llm.bpe_codec import decode_ids
+from tillroll.llm.bpe_codec import decode_ids, piece_table
 from tillroll.llm.tokenizing import read_tokenizer
 from tillroll.sources.tables import read_table
 
@@ -12,7 +12,7 @@ def test_given_documents(spark, data_dir):
     rows = corpus_pipeline.run(spark, f"{data_dir}/sf0.001").collect()
     assert 0.4 * docs.count() < len(rows) < docs.count()
     source = read_tokenizer("byte_bpe_50k.json")
-    assert all(decode_ids(source, r.ids) == r.text for r in rows)
+    assert all(decode_ids(piece_table(source), r.ids) == r.text for r in rows)
 
 
 def test_each_stage_takes_odd_and_no_rows(spark, data_dir):

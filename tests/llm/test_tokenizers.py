@@ -63,6 +63,6 @@ def test_bytes_that_are_no_text_decode_like_the_library(spark):
     source = read_tokenizer("byte_bpe_50k.json")
     tokenizer = load_tokenizer(source)
     ids = [i for i in tokenizer.encode("👩é日", add_special_tokens=False).ids][::-1]
-    assert bpe_codec.decode_ids(source, struct.pack(f"<{len(ids)}I", *ids)) == tokenizer.decode(
+    assert bpe_codec.decode_ids(bpe_codec.piece_table(source), struct.pack(f"<{len(ids)}I", *ids)) == tokenizer.decode(
         ids, skip_special_tokens=False
     )

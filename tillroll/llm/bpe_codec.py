@@ -8,7 +8,6 @@ occur, so the ids are those of the whole text. Decoding joins ids to their piece
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import struct
@@ -18,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ from tillroll.session import materialize
 TABLE_WORDS = 200_000
 # Words that a task counts before it passes them on; Spark adds up what repeats.
 COUNTED_WORDS = 100_000
+# Documents of a batch that are encoded and decoded before they are passed on.
+SLICE_ROWS = 256
 # White space as tokenizers see it; Python's own class holds some control characters too.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the space before it, or white space as the tokenizer's own pattern
@@ -100,22 +102,32 @@ def word_table(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int =
     return frequent.mapInPandas(encode, "word string, ids binary")
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, ids (binary: little-endian unsigned 32-bit integers) of every row of
-    ``docs`` (doc_id, text), as the tokenizer gives them for the whole text without
-    added tokens; a null text counts as empty."""
+def text_encoder(spark: SparkSession, docs: DataFrame, tokenizer: str) -> Callable[[], Callable[[str | None], bytes]]:
+    """A function that a task calls once for another, which gives the ids of a whole text
+    and has the frequent words of ``docs`` at hand."""
     rows = word_table(spark, docs, tokenizer).collect()
     table = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in rows})
     special = special_tokens(tokenizer)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[str | None], bytes]:
         ids = _word_ids(tokenizer)
         ids.keep(table.value)
-        for texts in batches:
-            yield texts.fillna("").map(lambda t: b"".join(map(ids.__getitem__, split_words(t, special))))
+        return lambda text: b"".join(map(ids.__getitem__, split_words(text or "", special)))
+
+    return start
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, ids (binary: little-endian unsigned 32-bit integers) of every row of
+    ``docs`` (doc_id, text), as the tokenizer gives them for the whole text without
+    added tokens; a null text counts as empty."""
+    start = text_encoder(spark, docs, tokenizer)
 
-    return docs.select("doc_id", encode("text").alias("ids"))
+    @F.pandas_udf("binary")
+    def encoded(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").map(start())
+
+    return docs.select("doc_id", encoded("text").alias("ids"))
 
 
 @lru_cache(maxsize=4)
@@ -131,9 +143,9 @@ def piece_table(source: str) -> np.ndarray:
     return pieces
 
 
-def decode_ids(source: str, ids: bytes) -> str:
-    """The text of ``ids``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-    return b"".join(piece_table(source)[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
+def decode_ids(pieces: np.ndarray, ids: bytes) -> str:
+    """The text of ``ids`` by the table ``pieces``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(pieces[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -141,26 +153,39 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: decode_ids(tokenizer, x or b""))
+        pieces = piece_table(tokenizer)
+        return ids.map(lambda x: decode_ids(pieces, x or b""))
 
     return encoded.withColumn("text", decode("ids"))
 
 
+def encode_and_decode(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, ids as ``encode_documents`` gives them and the text that they decode to.
+
+    Both are done in one pass and a few documents at a time, which takes less memory than
+    one operator after the other."""
+    start = text_encoder(spark, docs, tokenizer)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, pieces = start(), piece_table(tokenizer)
+        for batch in batches:
+            for row in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(row, SLICE_ROWS)
+                ids = [encode(t) for t in part.column(1).to_pylist()]
+                texts = [decode_ids(pieces, x) for x in ids]
+                columns = [part.column(0), pa.array(ids, pa.binary()), pa.array(texts, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
+
+    schema = docs.select("doc_id").schema.add("ids", "binary").add("text", "string")
+    return docs.select("doc_id", "text").mapInArrow(convert, schema)
+
+
 def round_trip_digests(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 and decoded_sha256 (hex) of every document:
     what it encodes to and what these ids decode to, for comparing corpora."""
-    encoded = encode_documents(spark, docs, tokenizer)
-
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(ids: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "n_tokens": [len(x) // 4 for x in ids],
-                "ids_sha256": [hashlib.sha256(x).hexdigest() for x in ids],
-                "decoded_sha256": [
-                    hashlib.sha256(decode_ids(tokenizer, x).encode()).hexdigest() for x in ids
-                ],
-            }
-        )
-
-    return encoded.select("doc_id", digest("ids").alias("d")).select("doc_id", "d.*")
+    return encode_and_decode(spark, docs, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

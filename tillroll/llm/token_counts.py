@@ -12,7 +12,7 @@ grows until the next one or the end of the text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -79,11 +79,10 @@ def chunks(
     yield text[start:]
 
 
-def count_tokens(source: str, text: str) -> int:
-    counts = _word_counts(source)
-    return sum(
-        sum(map(counts.__getitem__, _WORD.findall(chunk))) for chunk in chunks(load_tokenizer(source), text)
-    )
+def count_tokens(source: str, texts: Iterable[str]) -> list[int]:
+    """The number of tokens of each text."""
+    counts, tokenizer = _word_counts(source), load_tokenizer(source)
+    return [sum(sum(map(counts.__getitem__, _WORD.findall(c))) for c in chunks(tokenizer, t)) for t in texts]
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
@@ -100,7 +99,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
         return pd.DataFrame(
             {
                 "n_bytes": [len(t.encode()) for t in texts],
-                "n_tokens": [count_tokens(tokenizer, t) for t in texts],
+                "n_tokens": count_tokens(tokenizer, texts),
             }
         )
 
