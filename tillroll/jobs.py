@@ -14,6 +14,7 @@ from tillroll.operators import (
     approx,
     audit,
     conform,
+    corrections,
     enrich,
     files,
     forecast,
@@ -22,6 +23,7 @@ from tillroll.operators import (
     insights,
     marts,
     metrics,
+    products,
     protect,
     quality,
 )
@@ -431,3 +433,28 @@ def returns_by_store_month(spark: SparkSession, root: str) -> DataFrame:
 
 def store_seller_concentration(spark: SparkSession, root: str) -> DataFrame:
     return insights.store_seller_concentration(sales_team_mart_rows(spark, root))
+
+
+def seller_tenure_performance(spark: SparkSession, root: str) -> DataFrame:
+    return insights.seller_tenure_performance(sales_team_mart_rows(spark, root), _dims(spark, root).staff)
+
+
+def product_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_monthly_sales(conformed_sales(spark, root), _dims(spark, root).products)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    found = products.baskets(conformed_sales(spark, root), _dims(spark, root).products)
+    return products.products_bought_together(materialize(spark, found, "baskets"))
+
+
+def incentive_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """What to pay or claim back because files were loaded after incentives were paid."""
+    sales = materialize(spark, conformed_sales(spark, root), "conformed")
+    return corrections.incentive_adjustments(sales, _dims(spark, root), ledger_state(spark, root))
+
+
+def redelivery_payout_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Incentives that are wrong because re-sent files count twice."""
+    sales = materialize(spark, conformed_sales(spark, root), "conformed")
+    return corrections.redelivery_payout_errors(sales, _dims(spark, root), redelivered_files(spark, root))

@@ -9,7 +9,10 @@
 * ``returns_by_store_month``: returned goods (negative quantities) per store and
   month, and how much of them reaches the marts and so lowers incentives.
 
-Both are aggregates whose groups are store-months or a seller's months in one
+* ``seller_tenure_performance``: each seller's month against the store's average, by
+  months since joining, to see how long new sellers take to reach its level.
+
+All are aggregates whose groups are store-months or a seller's months in one
 store, so no group grows with the number of sales.
 """
 
@@ -66,11 +69,12 @@ def _month_index(month: F.Column) -> F.Column:
 def seller_win_streaks(
     sales_team_mart: DataFrame, rate: Decimal = DEFAULT_INCENTIVE_RATE
 ) -> DataFrame:
-    """Per store and seller with at least one win: wins, the longest run of
+    """Per store and seller with a win in a known month: wins, the longest run of
     consecutive winning months, and the first month of that run (the earliest
     if several runs are equally long)."""
     paid = incentives(ranked_totals(salesperson_totals(sales_team_mart)), rate)
-    wins = paid.where(F.col("rank") == 1).select(
+    # Wins in an unknown month belong to no run.
+    wins = paid.where((F.col("rank") == 1) & F.col("sales_month").isNotNull()).select(
         "store_id", "sales_person_id", "sales_month", _month_index(F.col("sales_month")).alias("m")
     )
     # Consecutive months share m - row_number(); each run becomes one group.
@@ -115,6 +119,25 @@ def store_seller_concentration(sales_team_mart: DataFrame) -> DataFrame:
     )
 
 
+def seller_tenure_performance(sales_team_mart: DataFrame, staff: DataFrame) -> DataFrame:
+    """Each seller's monthly total in a store with the months since joining and its
+    ``level``, the total as a share of the average of all who sold there that month."""
+    joined = staff.select(F.col("id").cast("bigint").alias("sales_person_id"), month_key("joining_date").alias("_joined"))
+    month = Window.partitionBy("store_id", "sales_month")
+    average = money_out(F.sum("amount").over(month)) / F.nullif(F.count("amount").over(month), F.lit(0))
+    rows = salesperson_totals(sales_team_mart).withColumn("store_average", average).join(joined, "sales_person_id", "left")
+    total = money_out(F.col("amount"))
+    return rows.select(
+        "store_id",
+        "sales_person_id",
+        "sales_month",
+        (_month_index(F.col("sales_month")) - _month_index(F.col("_joined"))).alias("tenure_months"),
+        total.alias("total_sales"),
+        "store_average",
+        (total / F.nullif("store_average", F.lit(0.0))).alias("level"),
+    )
+
+
 def returns_by_store_month(conformed: DataFrame, dims) -> DataFrame:
     """Per store and month with a return (quantity below zero): return lines,
     their amount, and the lines and amount the star join keeps."""
@@ -134,6 +157,20 @@ def returns_by_store_month(conformed: DataFrame, dims) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect).
+SELLER_TENURE_PERFORMANCE_SQL = (
+    INCENTIVES_SQL
+    + """, levels AS (
+  SELECT *, CAST(sum(amount) OVER m AS DOUBLE) / nullif(count(amount) OVER m, 0) AS store_average
+  FROM totals WINDOW m AS (PARTITION BY store_id, sales_month)
+)
+SELECT l.store_id, l.sales_person_id, l.sales_month,
+       CAST(date_diff('month', date_trunc('month', s.joining_date),
+                      CAST(l.sales_month || '-01' AS DATE)) AS INTEGER) AS tenure_months,
+       CAST(amount AS DOUBLE) AS total_sales, store_average,
+       CAST(amount AS DOUBLE) / nullif(store_average, 0) AS level
+FROM levels l LEFT JOIN sales_staff s ON s.id = l.sales_person_id"""
+)
+
 STORE_SELLER_CONCENTRATION_SQL = (
     INCENTIVES_SQL
     + """
@@ -174,7 +211,7 @@ SELLER_WIN_STREAKS_SQL = (
   SELECT store_id, sales_person_id, sales_month,
          CAST(substr(sales_month, 1, 4) AS INTEGER) * 12 + CAST(substr(sales_month, 6, 2) AS INTEGER)
            AS m
-  FROM paid WHERE rnk = 1
+  FROM paid WHERE rnk = 1 AND sales_month IS NOT NULL
 ), runs AS (
   SELECT store_id, sales_person_id, count(*) AS length, min(sales_month) AS start_month
   FROM (SELECT *, m - row_number() OVER (PARTITION BY store_id, sales_person_id ORDER BY m) AS grp
