@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows of a sample that are worked on at a time.
+SLICE_ROWS = 2_048
+
+
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * np.asarray(z, float)))
 
@@ -31,15 +35,21 @@ class Logistic:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 30) -> Logistic:
-    """Newton's method on the penalised likelihood; ``y`` may be probabilities."""
+    """Newton's method on the penalised likelihood; ``y`` may be probabilities.
+
+    One standardised copy of ``x`` is held; the rest is worked out in slices of rows."""
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-6)
-    z = np.hstack([np.clip((x - mean) / scale, -8, 8), np.ones((len(x), 1))])
+    z = np.ones((len(x), x.shape[1] + 1))
+    parts = [slice(i, i + SLICE_ROWS) for i in range(0, len(x), SLICE_ROWS)]
+    for part in parts:
+        z[part, :-1] = np.clip((x[part] - mean) / scale, -8, 8)
     ridge = np.append(np.full(x.shape[1], penalty), 1e-6)
     w = np.zeros(z.shape[1])
     for _ in range(steps):
         p = sigmoid(z @ w)
         gradient = z.T @ (p - y) + ridge * w
-        curvature = (z * (p * (1 - p) + 1e-9)[:, None]).T @ z + np.diag(ridge)
+        weight = (p * (1 - p) + 1e-9)[:, None]
+        curvature = np.diag(ridge) + sum((z[part] * weight[part]).T @ z[part] for part in parts)
         step = np.linalg.solve(curvature, gradient)
         step *= min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         w -= step

@@ -120,7 +120,8 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 10) -> np.nd
         yes, no = p.sum() + 2, (1 - p).sum() + 2
         in_yes = (p @ votes + 0.5) / yes
         in_no = ((1 - p) @ votes + 0.02) / no
-        rest = votes - np.outer(p, in_yes) - np.outer(1 - p, in_no)
+        rest = votes - np.outer(p, in_yes)
+        rest -= np.outer(1 - p, in_no)
         spread = np.sqrt(np.square(rest).sum(axis=0)) + 1e-9
         shared = np.square((rest.T @ rest) / np.outer(spread, spread))
         weight = 1 / np.maximum(shared.sum(axis=0), 1)
@@ -157,7 +158,7 @@ def fit_toxicity(
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.hstack([counts >= t for t in TIMES]).astype(float)
+    return np.hstack([counts >= t for t in TIMES])
 
 
 def score_toxicity(
