@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm.helpers import ODD_TEXTS, documents
 from tillroll.llm.decontamination import MATCH, MISMATCH, GAP, align, benchmark_matches, drop_contaminated
 
@@ -50,6 +52,41 @@ def test_copies_are_found_and_clean_documents_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(40), *range(60, 60 + len(ODD_TEXTS))}
 
 
+@pytest.mark.parametrize("verbatim", [0, 3])
+def test_heavily_edited_copies_are_found(spark, verbatim):
+    rnd = random.Random(17)
+    items = [_words(rnd, 30) for _ in range(60)]
+    copies = []
+    for k, item in enumerate(items):
+        edited = list(item)
+        for i in rnd.sample(range(30), 6 + k % 3):
+            edited[i] = f"changed{i}"
+        copies.append(edited)
+    texts = [" ".join(_words(rnd, 60) + c + _words(rnd, 60)) for c in copies + items * verbatim]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(documents(spark, texts), benchmark).collect()}
+    assert found == {(k, k % 60) for k in range(len(texts))}
+
+
+def test_items_of_few_words_score_as_by_full_alignment(spark):
+    rnd = random.Random(23)
+    vocabulary = _words(rnd, 12)
+    items = [rnd.choices(vocabulary, k=rnd.randrange(8, 20)) for _ in range(15)]
+    texts = []
+    for _ in range(80):
+        copy = [w for w in rnd.choice(items) for w in rnd.choice([[w], [w], [w], [w, "added"], []])]
+        texts.append(_words(rnd, 30) + copy + _words(rnd, 40))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = benchmark_matches(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    grams = [{tuple(t[i : i + 3]) for i in range(len(t) - 2)} for t in texts]
+    for r in found:
+        assert r.score == _plain_align(items[r.item_id], texts[r.doc_id])
+    missed = {(d, i) for d in range(80) for i in range(15)} - {(r.doc_id, r.item_id) for r in found}
+    for d, i in missed:
+        own = {tuple(items[i][q : q + 3]) for q in range(len(items[i]) - 2)}
+        assert _plain_align(items[i], texts[d]) < 0.5 or not own & grams[d]
+
+
 def test_an_item_in_most_documents_keeps_its_seeds(spark):
     item = " ".join(_words(random.Random(2), 25))
     docs = documents(spark, [f"{i} {item}" for i in range(50)] + ["something else"])

@@ -1,11 +1,10 @@
 """Documents that hold passages of a benchmark, word for word, edited or paraphrased.
 
-Each item is looked for by its rarest word n-grams: how often the n-grams of the
-benchmark occur is counted over the whole corpus, and the rarer half of every item's
-become its seeds. Where a document holds a seed, the words around it are aligned with
-the item by Smith-Waterman, which tolerates changed, missing and added words. Because
-rarity is measured within an item, one that has leaked into a third of all documents
-keeps its seeds.
+Every word n-gram of an item is a seed. Where a document holds one, the words around it
+are aligned with the item by Smith-Waterman, which tolerates changed, missing and added
+words. Seeds that are common phrases lead to many places that hold little else of the
+item; these are told by the number of words they share with it, which limits the score
+that any alignment can reach, and are not aligned.
 
 The corpus is read, not shuffled. The benchmark goes to all tasks in slices of bounded
 size.
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 SEED_WORDS = 3
 MIN_SCORE = 0.5
 # Characters of benchmark text sent to the tasks at once.
-SLICE_CHARS = 32_000_000
+SLICE_CHARS = 16_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _WORD = re.compile(r"\w+")
@@ -36,10 +35,12 @@ _WORD = re.compile(r"\w+")
 
 @dataclass
 class Benchmark:
-    """Items by number: their ids and words, and (item, position) by seed."""
+    """Items by number: their ids, words and how often each word occurs, and
+    (item, position) by seed."""
 
     ids: list[int]
     words: list[list[str]]
+    counts: list[Counter[str]]
     seeds: dict[tuple[str, ...], list[tuple[int, int]]]
 
 
@@ -69,12 +70,10 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int]:
     return best / (MATCH * len(a)), end
 
 
-def find_items(text: str, benchmark: Benchmark) -> list[tuple[int, float, int]]:
-    """(item_id, score, word) of each item with a seed in ``text``: its best alignment and
-    the number of the word after it."""
+def find_items(text: str, benchmark: Benchmark, min_score: float = MIN_SCORE) -> list[tuple[int, float, int]]:
+    """(item_id, score, word) of each item with a seed in ``text`` that aligns with at
+    least ``min_score``: its best alignment and the number of the word after it."""
     words = words_of(text)
-    if benchmark.seeds.keys().isdisjoint(grams(words)):
-        return []
     # Where each item would lie, were its words unchanged around the seed.
     starts: dict[int, set[int]] = {}
     for p, gram in enumerate(grams(words)):
@@ -82,55 +81,41 @@ def find_items(text: str, benchmark: Benchmark) -> list[tuple[int, float, int]]:
             starts.setdefault(item, set()).add(p - q)
     found = []
     for item, at in starts.items():
-        own = benchmark.words[item]
-        slack = len(own) // 2 + 2
-        best, end, past = 0.0, 0, None
+        own, counts = benchmark.words[item], benchmark.counts[item]
+        # More words than these can't be added to the item without falling below min_score.
+        slack = math.ceil(MATCH * len(own) * (1 - min_score) / -GAP)
+        stretches: list[tuple[int, int]] = []
         for p in sorted(at):
-            if past is not None and p - past <= slack // 2:
-                continue  # the stretch around the previous seed covers this one
-            past, low = p, max(0, p - slack)
-            score, last = align(own, words[low : p + len(own) + 2 * slack])
+            low, high = max(0, p - slack), p + len(own) + slack
+            if (counts & Counter(words[low:high])).total() / len(own) < min_score:
+                continue
+            if stretches and low <= stretches[-1][1]:
+                low = stretches.pop()[0]
+            stretches.append((low, high))
+        best, end = 0.0, 0
+        for low, high in stretches:
+            score, last = align(own, words[low:high])
             if score > best:
                 best, end = score, low + last
-        found.append((benchmark.ids[item], best, end))
+        if stretches and best >= min_score:
+            found.append((benchmark.ids[item], best, end))
     return found
 
 
-def _document_counts(docs: DataFrame, wanted: set[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """The number of documents that hold each of ``wanted``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[tuple[str, ...]] = Counter()
-        for batch in batches:
-            for text in batch["text"].dropna():
-                seen.update(wanted.intersection(grams(words_of(text))))
-        if seen:
-            yield pd.DataFrame({"gram": [" ".join(g) for g in seen], "n": list(seen.values())})
-
-    counted = docs.select("text").mapInPandas(count, "gram string, n long")
-    totals = counted.groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    return {tuple(r.gram.split(" ")): r.n for r in totals}
-
-
-def load_benchmarks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The items of ``benchmark`` (item_id, text) in slices, with seeds chosen by their
-    frequency in ``docs``. Items of fewer words than a seed are left out: they can't be
-    told from chance."""
+def load_benchmarks(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The items of ``benchmark`` (item_id, text) in slices. Items of fewer words than a
+    seed are left out: they can't be told from chance."""
     items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     slices = max(1, math.ceil(2 * size / SLICE_CHARS))
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == k).orderBy("item_id").collect()
         rows = [(r.item_id, w) for r in part if len(w := words_of(r.text)) >= SEED_WORDS]
-        wanted = {g for _, w in rows for g in grams(w)}
-
-        n = _document_counts(docs, wanted)
         seeds: dict[tuple[str, ...], list[tuple[int, int]]] = {}
         for i, (_, w) in enumerate(rows):
-            by_rarity = sorted(enumerate(grams(w)), key=lambda g: (n.get(g[1], 0), g))
-            for q, g in by_rarity[: (len(by_rarity) + 1) // 2]:
+            for q, g in enumerate(grams(w)):
                 seeds.setdefault(g, []).append((i, q))
-        yield Benchmark([i for i, _ in rows], [w for _, w in rows], seeds)
+        yield Benchmark([i for i, _ in rows], [w for _, w in rows], [Counter(w) for _, w in rows], seeds)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -138,7 +123,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
     of ``benchmark`` (item_id, text) that align with at least ``min_score``, a share of
     a full match; ``word`` is the number of the document's word after the passage.
     Null texts match nothing, repeated rows match alike."""
-    parts = load_benchmarks(docs, benchmark)
+    parts = load_benchmarks(benchmark)
     found = [docs.select("doc_id", F.explode(_matches("text", p, min_score)).alias("m")) for p in parts]
     return reduce(DataFrame.union, found).select("doc_id", "m.*")
 
@@ -147,9 +132,7 @@ def _matches(column: str, part: Benchmark, min_score: float) -> Column:
     @F.pandas_udf("array<struct<item_id: long, score: double, word: long>>")
     def match(texts: pd.Series) -> pd.Series:
         return texts.fillna("").map(
-            lambda t: [
-                {"item_id": i, "score": s, "word": e} for i, s, e in find_items(t, part) if s >= min_score
-            ]
+            lambda t: [{"item_id": i, "score": s, "word": e} for i, s, e in find_items(t, part, min_score)]
         )
 
     return match(column)
@@ -159,7 +142,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float =
     """``docs`` without the documents that ``benchmark_matches`` finds; all columns stay,
     and so do documents with a null text."""
     kept = docs
-    for part in load_benchmarks(docs, benchmark):
+    for part in load_benchmarks(benchmark):
         kept = kept.where(_is_clean("text", part, min_score))
     return kept
 
@@ -167,6 +150,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float =
 def _is_clean(column: str, part: Benchmark, min_score: float) -> Column:
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(lambda t: all(s < min_score for _, s, _ in find_items(t, part))).astype(bool)
+        return texts.fillna("").map(lambda t: not find_items(t, part, min_score)).astype(bool)
 
     return clean(column)
