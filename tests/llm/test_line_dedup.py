@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm.helpers import ODD_TEXTS, documents
 from tillroll.llm.line_dedup import drop_repeated_passages
 
@@ -16,23 +18,25 @@ def _plain(texts, min_words):
         lines = text.split("\n")
         full = [(i, line.strip(" "), len(line.split())) for i, line in enumerate(lines) if line.split()]
         gone = set()
-        for k, (first, _, _) in enumerate(full):
+        for k in range(len(full)):
             words, run = 0, []
-            for i, line, n in full[k:]:
+            for m, (_, line, n) in enumerate(full[k:], k):
                 run.append(line)
                 words += n
                 if words >= min_words:
                     if tuple(run) in seen:
-                        gone.update(range(first, i + 1))
+                        gone.update(range(k, m + 1))
                     seen.add(tuple(run))
-                    break
+        # Blank lines go with the lines on both sides of them.
+        gone = {i for k in gone for i in range(full[k][0], full[k + 1][0] if k + 1 in gone else full[k][0] + 1)}
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
     return out
 
 
-def test_random_lines(spark):
+@pytest.mark.parametrize("longest", [8, 30])
+def test_random_lines(spark, longest):
     rnd = random.Random(3)
-    pool = [" ".join(rnd.choices("abcdefgh", k=rnd.randrange(1, 9))) for _ in range(40)]
+    pool = [" ".join(rnd.choices("abcdefgh", k=rnd.randrange(1, longest + 1))) for _ in range(40)]
     passages = [[rnd.choice(pool) for _ in range(rnd.randrange(3, 9))] for _ in range(12)]
     texts = []
     for _ in range(150):
@@ -46,6 +50,13 @@ def test_random_lines(spark):
     assert [r.text for r in got] == want
 
 
+def test_long_and_short_lines_of_a_passage_go_together(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 60), ("b", 20), ("c", 70), ("d", 10)))
+    texts = [f"{a}\nother", f"{a}\n{b}\n\n{c}\n\n{a}\n{d}", f"{b}\n{a}\n{b}\n\n{c}\n\n{a}\n{d}\n{b}", f"{a}\n\n{c}\n\n{a}\n{d}"]
+    got = drop_repeated_passages(spark, documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == _plain(texts, 50) == [texts[0], f"{b}\n\n{c}\n\n{d}", f"{b}\n{b}", ""]
+
+
 def test_short_passages_and_odd_rows_stay(spark):
     short, long = "w " * 49, "\n".join(f"line {i} of the passage" for i in range(12))
     texts = ODD_TEXTS + [short, short, long, "before\n" + long + "\nafter", long + "\n" + long]
