@@ -1,5 +1,7 @@
 """Held-out accuracy of both classifiers, and odd inputs."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,17 @@ def test_toxicity_of_held_out_documents(spark, data_dir):
     assert caught > 0.85 * sum(r.predicted for r in scores)
 
 
+@pytest.mark.parametrize("every", [2, 9])
+def test_toxic_words_are_learnt_whatever_the_share_of_toxic_labels(spark, every):
+    # Made-up words stand for insults in a language that the lexicon doesn't cover.
+    rnd = random.Random(7)
+    plain, insults = ([f"{start}{a}{b}" for a in "bdfgkl" for b in "aeiou"] for start in ("mori", "zuka"))
+    texts = [" ".join(rnd.choices(plain, k=30) + rnd.choices(insults, k=3 * (i % every == 0))) for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i % every == 0)) for i in range(900)], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(spark, documents(spark, texts), labels).where("held_out").collect()
+    assert all(r.predicted == (r.doc_id % every == 0) for r in scores)
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_odd_rows_get_a_score(spark, labelled):
     docs = documents(spark, ODD_TEXTS * 2 + ["fine words here"] * 20).withColumn(

@@ -32,6 +32,8 @@ TIMES = (1, 2, 4)
 # Log-likelihood ratio that a pattern must reach: among a million tried, chance
 # alone gives next to none.
 MIN_SURPRISE = 28.0
+# How many times as often as in other documents a pattern must come up in toxic ones.
+MIN_RATIO = 3
 THRESHOLD = 0.3
 
 LEXICON = """
@@ -98,11 +100,12 @@ def find_voters(sample: DataFrame, patterns: int) -> list[tuple[str, int]]:
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     votes = sample.select("text", "toxic").mapInPandas(count, "stem string, times int, toxic long, other long")
     votes = votes.groupBy("stem", "times").agg(F.sum("toxic").alias("a"), F.sum("other").alias("b"))
-    share = totals.get(1, 0) / max(sum(totals.values()), 1)
+    toxic, other = totals.get(1, 0), totals.get(0, 0)
+    share = toxic / max(toxic + other, 1)
     a, b, n = F.col("a"), F.col("b"), F.col("a") + F.col("b")
     # How far the documents with a pattern depart from the sample's share of toxic ones.
     surprise = 2 * (a * F.log(a / (n * share)) + F.when(b > 0, b * F.log(b / (n * (1 - share)))).otherwise(0))
-    told = votes.where((a > 3 * n * share) & (surprise > MIN_SURPRISE)).orderBy(F.desc(surprise), "stem", "times")
+    told = votes.where((a * other > MIN_RATIO * b * toxic) & (surprise > MIN_SURPRISE)).orderBy(F.desc(surprise), "stem", "times")
     found = [(r.stem, r.times) for r in told.limit(patterns).collect()]
     return found + [(f"{w}.", 1) for w in LEXICON if (f"{w}.", 1) not in found]
 
