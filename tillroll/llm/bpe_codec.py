@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
 Spark splits the corpus into words and counts them; each word that is frequent
-enough for a table of bounded size is encoded once, and the table is joined back to
-the words of every document by position. Words outside it are encoded where they
-occur, so the ids are those of the whole text. Decoding joins ids to their pieces.
+enough for a table of bounded size is encoded once, and the table is sent to all tasks,
+which look up the words of every document in it. Words outside it are encoded where they
+occur, so the ids are those of the whole text. Decoding looks ids up in an array of
+their pieces. No positions are shuffled.
 """
 
 from __future__ import annotations
