@@ -14,6 +14,7 @@ from tillroll.llm import (
     line_dedup,
     personal_data,
     quality,
+    resampling,
     simhash,
     token_counts,
     top_k,
@@ -75,3 +76,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(
         spark, read_table(spark, root, "documents"), read_table(spark, root, "labels")
     )
+
+
+def draw_documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's resemblance to the benchmark's texts, and a draw of 5 % by it."""
+    return resampling.resample(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
