@@ -57,6 +57,15 @@ def test_likeness_follows_the_shared_part():
         assert likeness(own, fingerprint(text[: len(text) // 2])) > 0.45
 
 
+def test_text_that_repeats_itself():
+    rnd = random.Random(8)
+    for words in range(1, 120):
+        phrase = _text(rnd, words) + " "
+        for times in (3, 40, 700):
+            found = landmarks(phrase * times)
+            assert len(found) <= 34 and (found["at"][1:] > found["at"][:-1]).all()
+
+
 def test_odd_texts(spark):
     texts = ODD_TEXTS + ODD_TEXTS
     rows = {r.doc_id: r for r in fingerprints(documents(spark, texts)).collect()}

@@ -152,19 +152,20 @@ def landmarks(text: str, most: int = LANDMARKS) -> np.ndarray:
     # Of very long texts, not all positions are held.
     least = max(0, (len(codes) >> 20).bit_length())
     at, keys, values, whole = _window_keys(codes, least)
-    level, kept = max(least, (len(codes) // most).bit_length()) + 1, np.zeros(0, np.int64)
-    while True:
-        chosen = np.flatnonzero(keys <= _TOP >> np.uint64(level - 1))
-        chosen = chosen[_thinned(keys[chosen])] if len(chosen) else chosen
-        if len(chosen) > most:
-            if len(kept) or level > 60:
-                break
-            # Too many already: go up until they fit.
-            level += 2
-            continue
-        kept, level = chosen, level - 1
-        if level == least:
-            break
+
+    def qualifying(level: int) -> np.ndarray:
+        chosen = np.flatnonzero(keys <= _TOP >> np.uint64(level))
+        return chosen[_thinned(keys[chosen])] if len(chosen) else chosen
+
+    level = max(least, (len(codes) // most).bit_length())
+    kept = qualifying(level)
+    if len(kept) > most:
+        while len(kept) > most and level < 63:
+            level += 1
+            kept = qualifying(level)
+    else:
+        while level > least and len(lower := qualifying(level - 1)) <= most:
+            level, kept = level - 1, lower
     found = np.zeros(len(kept) + 2, _ENTRY)
     found["at"] = [0, *at[kept], len(codes)]
     # Leading zeros of a key: the highest level at which its position qualifies.

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ MIN_WORDS = 20
 ROWS = 1 << 15
 FEW = 16
 # Characters whose features are held at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 300_000
 
 # What isn't a letter, digit or part of a non-ASCII character separates words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -85,8 +87,8 @@ def feature_buckets(texts: list[str], buckets: int = BUCKETS) -> tuple[np.ndarra
     end = np.cumsum(size + 1) - 1
     start = end - size
     owner = np.repeat(np.arange(len(texts)), counts)
-    known: dict[bytes, int] = {}
-    word = np.fromiter((known.setdefault(w, len(known)) for w in flat), np.int64, len(flat))
+    known: defaultdict[bytes, int] = defaultdict(count().__next__)
+    word = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
     found, owners, run = [], [], word
     for k in range(WORDS):
         # Runs of k + 1 words that don't reach into the next text.
@@ -122,7 +124,7 @@ def _slices(texts: pd.Series) -> Iterator[list[str]]:
 def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """How many features of column ``text`` fall into each bucket."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for part in _slices(batch["text"]):
@@ -130,7 +132,7 @@ def bucket_counts(texts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         held = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": held, "n": total[held]})
 
-    found = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInPandas(add_up, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     counts = np.zeros(buckets, np.int64)
     for r in found.collect():
         counts[r.bucket] = r.n
