@@ -3,7 +3,7 @@
 import csv
 import random
 
-from tillroll.functions.csv_text import with_fields, with_header_names
+from tillroll.functions.csv_text import strip_cr, with_fields
 
 
 def test_random_lines(spark):
@@ -15,15 +15,20 @@ def test_random_lines(spark):
     assert all((next(csv.reader([x])) or [""]) == r for x, r in zip(lines, rows))
     frame = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i long, line string")
     got = {r.i: r.fields for r in with_fields(frame, "line").collect()}
-    assert got == {i: [v or None for v in r] for i, r in enumerate(rows)}
+    assert got == dict(enumerate(rows))
 
 
 def test_wide_quoted_and_unclosed_lines(spark):
     # Deliberately malformed lines, made up for the test.
     lines = ["a" + "," * 21_000, '"' + 'x""' * 100_000 + '",b', 'a,"total_cost', None]
     frame = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i long, line string")
-    got = {r.i: r.names for r in with_header_names(frame, "line").collect()}
+    got = {r.i: r.fields for r in with_fields(frame, "line").collect()}
     assert got[0] == ["a"] + [""] * 21_000
     assert got[1] == ['x"' * 100_000, "b"]
     assert got[2] == ["a", "total_cost"]
     assert got[3] is None
+
+
+def test_one_carriage_return_goes(spark):
+    frame = spark.createDataFrame([("a\r",), ("a\r\r",), ("\r",), ("",), ("a\rb",), (None,)], "line string")
+    assert [r[0] for r in frame.select(strip_cr(frame.line)).collect()] == ["a", "a\r", "", "", "a\rb", None]

@@ -19,11 +19,25 @@ def test_star_join_broadcasts_and_parses_once(spark, data_dir):
     assert "SortMergeJoin" not in plan
     # The parse only ever runs inside a generator, never copied into a filter,
     # a projection or a join key.
-    parsing = [line for line in plan.split("\n") if "regexp_extract_all(" in line]
+    parsing = [line for line in plan.split("\n") if "split(" in line]
     assert parsing and all("Generate explode(array(" in line for line in parsing)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_lines_stay_where_they_are_read(spark, data_dir):
+    spark.catalog.clearCache()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Between the size of the audit and that of the lines.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "80k")
+    try:
+        plan = _plan(jobs.conform_columns(spark, f"{data_dir}/sf0.001")).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    top = plan.split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in top and "BuildRight" in top and "SortMergeJoin" not in top
+    assert "Exchange hashpartitioning" not in top
+
+
 def test_scans_push_filters_and_prune_columns(spark, data_dir):
     df = jobs.conform_columns(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()

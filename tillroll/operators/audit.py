@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import strip_cr, with_header_names
+from tillroll.functions.csv_text import strip_cr, with_fields
 from tillroll.operators.files import csv_objects
 from tillroll.schema import REQUIRED_COLUMNS
 from tillroll.sources.tables import LandingZone
@@ -60,7 +60,7 @@ def audit_headers(zone: LandingZone) -> HeaderAudit:
 
     required = _required()
     has_header = F.col("header").isNotNull()
-    audited = with_header_names(csv, "header")
+    audited = with_fields(csv, "header", "names")
     n = F.col("names")
     blank_or_twice = F.exists(n, lambda x: x == "") | (
         F.size(F.array_distinct(n)) < F.size(n)

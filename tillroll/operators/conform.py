@@ -3,8 +3,10 @@
 Data lines (line_no >= 1, non-empty after one trailing CR is removed) are joined
 to their file's audited header to learn column positions, split into fields and
 cast. Binding is by name, so files with reordered or extra columns land in the same
-columns. Adaptive execution chooses the join from measured sizes and splits a file
-that holds a large share of all lines.
+columns. The audit, one row per file, is worked out before the join is planned: while
+its measured size is within the broadcast limit, lines are parsed where they are read.
+Beyond it, lines and audit meet by path, and adaptive execution splits a file that
+holds a large share of all lines.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import strip_cr, with_fields
+from tillroll.functions.csv_text import filled, strip_cr, with_fields
 from tillroll.functions.values import to_int, to_long, to_money, to_sale_date
 from tillroll.operators.audit import (
     AUDITED_FILES_SQL,
@@ -42,6 +44,7 @@ def _lines_with_layout(zone: LandingZone, files: DataFrame) -> DataFrame:
     layout = files.select(
         "path", "names", "extra_pos", *[f"pos_{c}" for c in REQUIRED_COLUMNS]
     )
+    files.count()  # fills the audit's cache, so that the planner knows its size
     return with_fields(data_lines(zone).join(layout, "path"), "text")
 
 
@@ -64,15 +67,15 @@ def csv_scan(zone: LandingZone, audit: HeaderAudit | None = None) -> DataFrame:
         "line_no",
         F.col("position").cast("int").alias("position"),
         F.element_at("names", F.col("position") + 1).alias("column_name"),
-        "value",
+        filled(F.col("value")).alias("value"),
     )
 
 
 def _typed(rows: DataFrame) -> DataFrame:
     def field(name: str) -> F.Column:
-        return F.try_element_at(F.col("fields"), F.col(f"pos_{name}"))
+        return filled(F.try_element_at(F.col("fields"), F.col(f"pos_{name}")))
 
-    extras = F.transform("extra_pos", lambda i: F.try_element_at(F.col("fields"), i))
+    extras = F.transform("extra_pos", lambda i: filled(F.try_element_at(F.col("fields"), i)))
     return rows.select(
         "path",
         "line_no",
