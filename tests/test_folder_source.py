@@ -1,36 +1,75 @@
-"""The landing zone read from a real folder: nested folders, CRLF lines, a
-file without a final newline and a non-CSV object. All files are made up for
-the test."""
+"""The landing zone read from a real folder: nested folders, CRLF lines, files without
+a final newline, empty and hidden files, and files read by several tasks. All files
+are made up for the test."""
 
 import os
 import tempfile
 
-from tillroll.operators import audit, conform
+import pytest
+
+from tillroll.operators import audit, conform, quarantine
+from tillroll.plans.folder_ingest import ingest_folder
 from tillroll.sources.folder import landing_from_folder
 
 HEADER = "customer_id,store_id,product_name,sales_date,sales_person_id,price,quantity,total_cost"
+SALE = '1,100,"rice, long",2024-01-05,1,50,2,100.50'
+FILES = {
+    "/2024/01/a.csv": HEADER + "\r\n" + SALE + "\r\n",
+    "/2024/02/deep er/b+1%20é.csv": HEADER + "\n2,101,oil\rcan,2024-02-01,2,10,1,10\n\n3,101,oil,2024-02-0",
+    "/2024/02/readme.txt": "export notes\n",
+    "/empty.csv": "",
+    "/_late.csv": HEADER + "\n" + SALE + "\n" + SALE + "\n",
+    "/.parts/_x=1/c.csv": HEADER + "\n" + SALE,
+    "/.ready": "",
+}
+
+
+@pytest.fixture(scope="module")
+def folder():
+    root = tempfile.mkdtemp(prefix="landing zone-")
+    for path, text in FILES.items():
+        os.makedirs(os.path.dirname(root + path), exist_ok=True)
+        with open(root + path, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return root
+
+
+def _lines(text):
+    return text.removesuffix("\n").split("\n") if text else []
+
+
+@pytest.mark.parametrize("split_bytes", [30, 10_000])
+def test_every_file_and_line(spark, folder, split_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        zone = landing_from_folder(spark, folder)
+        lines = [tuple(r) for r in zone.lines.select("path", "line_no", "line").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r.path: r.length for r in zone.files.collect()} == {p: len(t.encode()) for p, t in FILES.items()}
+    assert sorted(lines) == sorted((p, n, x) for p, t in FILES.items() for n, x in enumerate(_lines(t)))
+    rows = conform.conform_columns(zone).collect()
+    assert sorted(r.product_name for r in rows) == ["oil", "oil\rcan"] + ["rice, long"] * 4
+    assert {r.verdict for r in audit.schema_audit(zone).collect()} == {"ok", "empty"}
+
+
+def test_report_of_each_file(spark, folder):
+    fact = tempfile.mkdtemp(prefix="fact-") + "/sales"
+    got = {r.path: (r.length, r.verdict, r.loaded_rows, str(r.loaded_amount)) for r in ingest_folder(spark, folder, fact).collect()}
+    loads = {"/2024/01/a.csv": (1, "100.50"), "/_late.csv": (2, "201.00"), "/.parts/_x=1/c.csv": (1, "100.50")}
+    loads["/2024/02/deep er/b+1%20é.csv"] = (2, "10.00")
+    verdicts = {"/2024/02/readme.txt": "not_csv", "/.ready": "not_csv", "/empty.csv": "empty"}
+    assert got == {
+        p: (len(t.encode()), verdicts.get(p, "ok"), *loads.get(p, (0, "0.00"))) for p, t in FILES.items()
+    }
+    assert spark.read.parquet(fact).count() == 6
 
 
-def _write(root, rel, data: bytes):
-    path = os.path.join(root, rel)
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "wb") as f:
-        f.write(data)
-
-
-def test_folder_lines_and_conform(spark):
-    root = tempfile.mkdtemp(prefix="landing-")
-    _write(root, "2024/01/a.csv", (HEADER + "\r\n1,100,\"rice, long\",2024-01-05,1,50,2,100\r\n").encode())
-    _write(root, "2024/02/deep/b.csv", (HEADER + "\n2,101,oil,2024-02-01,2,10,1,10\n3,101,oil,2024-02-0").encode())
-    _write(root, "2024/02/readme.txt", "export notes\n".encode())
-    zone = landing_from_folder(spark, root)
-    files = {r.path.split("/")[-1]: r.length for r in zone.files.collect()}
-    assert files == {"a.csv": 130, "b.csv": 137, "readme.txt": 13}
-    lines = sorted((r.path.split("/")[-1], r.line_no, r.line) for r in zone.lines.collect())
-    assert lines[:2] == [("a.csv", 0, HEADER + "\r"), ("a.csv", 1, '1,100,"rice, long",2024-01-05,1,50,2,100\r')]
-    assert [x for x in lines if x[0] == "b.csv"][-1] == ("b.csv", 2, "3,101,oil,2024-02-0")
-    assert len(lines) == 6
-    assert {r.verdict for r in audit.schema_audit(zone).collect()} == {"ok"}
-    rows = sorted(conform.conform_columns(zone).collect(), key=lambda r: (r.customer_id))
-    assert [r.product_name for r in rows] == ["rice, long", "oil", "oil"]
-    assert rows[-1].sales_date is None and rows[-1].quantity is None
+@pytest.mark.parametrize("piece_lines", [1, 2, 10_000])
+def test_contents_in_pieces(spark, folder, piece_lines):
+    zone = landing_from_folder(spark, folder)
+    pieces = sorted(map(tuple, quarantine.content_pieces(zone, zone.files, piece_lines).collect()))
+    for path, text in FILES.items():
+        own = [(n, bytes(c)) for p, n, c in pieces if p == path]
+        assert b"".join(c for _, c in own) == text.encode()
+        assert len(own) == -(-len(_lines(text)) // piece_lines)

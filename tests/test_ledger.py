@@ -7,9 +7,9 @@ import tempfile
 import pytest
 
 from tests.helpers import duck, rows
+from tillroll import jobs
 from tillroll.operators import ledger as ledger_ops
 from tillroll.operators.ledger import LEDGER_STATE_ROWS_SQL
-from tillroll.operators.quarantine import quarantine
 from tillroll.plans import batch as batch_plan
 from tillroll.sources.tables import LandingZone, read_ledger
 
@@ -62,7 +62,7 @@ WHERE b.path NOT IN (SELECT file_location FROM ledger_states)"""
 def test_quarantine_bytes(spark, scale):
     root, con = scale
     got = {r.path: (r.verdict, r.length, bytes(r.content))
-           for r in quarantine(LandingZone.from_tables(spark, root)).collect()}
+           for r in jobs.quarantine(spark, root).collect()}
     files = dict(con.execute("SELECT path, length FROM landing_files").fetchall())
     bodies = {}
     for path, _, line in sorted(con.execute("SELECT path, line_no, line FROM landing_lines").fetchall()):

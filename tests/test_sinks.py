@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillroll import jobs
+from tillroll.session import run_time
 from tillroll.plans import batch as batch_plan
 from tillroll.sinks import files as file_sinks
 from tillroll.sinks import jdbc
@@ -75,7 +76,7 @@ def test_month_refresh_replaces_only_its_months(spark, data_dir):
         spark.createDataFrame([(1, 1, "Old Row", "1999-01", 5.0, 0.0)], everything.schema)
     )
     jdbc.replace_table(stale, db, deployment.incentive_table)
-    fresh = batch_plan.refresh_months(spark, zone, dims, ledger, deployment)
+    fresh = batch_plan.refresh_months(spark, zone, dims, ledger, deployment, run_time(spark))
     assert {r.sales_month for r in fresh.collect()} == months
     table = jdbc.read_table(spark, db, deployment.incentive_table)
     assert table.where("sales_month = '1999-01'").count() == 1

@@ -23,6 +23,7 @@ from tillroll.operators import (
     insights,
     marts,
     metrics,
+    payroll,
     products,
     protect,
     quality,
@@ -30,6 +31,8 @@ from tillroll.operators import (
 from tillroll.operators import ledger as ledger_ops
 from tillroll.operators import quarantine as quarantine_ops
 from tillroll.plans import batch as batch_plan
+from tillroll.plans.loaded_sales import LoadedSales, load_files, publish_months
+from tillroll.schema import INCENTIVE_SCHEMA
 from tillroll.session import checkpoint_root, fresh_folder, materialize, run_time, warehouse_root
 from tillroll.sinks import files as file_sinks
 from tillroll.sinks import jdbc as jdbc_sinks
@@ -184,6 +187,15 @@ def sales_incentive(spark: SparkSession, root: str) -> DataFrame:
     return jdbc_sinks.jdbc_sink(sales_incentive_rows(spark, root), db, batch_plan.INCENTIVE_TABLE)
 
 
+def incentive_payroll_export(
+    spark: SparkSession, root: str, folder: str | None = None, file_format: str = "csv", mode: str = "overwrite"
+) -> DataFrame:
+    """What each salesperson is owed per month, written for payroll to ``folder`` (a new one
+    by default) and read back."""
+    owed = payroll.payroll(sales_incentive_rows(spark, root), _dims(spark, root).staff)
+    return file_sinks.file_sink(owed, folder or fresh_folder(spark, "payroll"), file_format, mode)
+
+
 def monthly_winners(spark: SparkSession, root: str) -> DataFrame:
     return metrics.monthly_winners(sales_team_mart_rows(spark, root))
 
@@ -242,10 +254,9 @@ def monthly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected objects with verdict and content, written to a new error-zone
     folder and read back."""
-    rejects = quarantine_ops.quarantine(_landing(spark, root))
-    target = fresh_folder(spark, "quarantine")
-    quarantine_ops.write_quarantine(rejects, target)
-    return spark.read.parquet(target)
+    zone, target = _landing(spark, root), fresh_folder(spark, "quarantine")
+    quarantine_ops.write_quarantine(zone, quarantine_ops.rejected_objects(zone), target)
+    return quarantine_ops.read_quarantine(spark, target)
 
 
 # File ledger and batch scope
@@ -308,13 +319,25 @@ def batch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_sales_month_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Incentives of the batch's months, recomputed over all accepted files;
-    only those months are rewritten in a new deployment's outputs."""
+    """Incentives of the batch's months over all accepted files; only those months are
+    rewritten in a new deployment's outputs."""
     return batch_plan.refresh_months(
-        spark, _landing(spark, root), _dims(spark, root), read_ledger(spark, root), _deployment(spark)
+        spark, _landing(spark, root), _dims(spark, root), read_ledger(spark, root), _deployment(spark), run_time(spark)
     )
 
 
+def withdraw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load all files, then take those out that repeat an earlier one; returns the whole
+    incentive table afterwards."""
+    zone, deployment = _landing(spark, root), _deployment(spark)
+    loaded = LoadedSales(spark, deployment.loaded_sales)
+    load_files(loaded, 0, zone, files.csv_objects(zone), _dims(spark, root))
+    publish_months(loaded, None, deployment.marts, deployment.database, deployment.incentive_table)
+    repeats = redelivered_files(spark, root).select("path")
+    batch_plan.withdraw_files(loaded, repeats, ledger_ops.run_id_of(run_time(spark)), deployment)
+    return jdbc_sinks.read_as(spark, deployment.database, deployment.incentive_table, INCENTIVE_SCHEMA)
+
+
 def sales_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch job in a new deployment; returns the incentive rows."""
     return batch_plan.run_sales_batch(

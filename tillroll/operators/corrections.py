@@ -104,11 +104,15 @@ WHERE pay_all <> pay_subset AND EXISTS (
   SELECT 1 FROM side_pay p WHERE p.side = 'subset' AND p.sales_month IS NOT DISTINCT FROM c.sales_month)"""
 )
 
-REDELIVERY_PAYOUT_ERRORS_SQL = (
+WITHOUT_REDELIVERED_SQL = (
     MARTS_SQL
     + f""", redelivered AS ({REDELIVERED_FILES_SQL}
 ), subset AS (SELECT path FROM landing_files WHERE path NOT IN (SELECT path FROM redelivered))"""
     + _BOTH_SIDES_SQL
+)
+
+REDELIVERY_PAYOUT_ERRORS_SQL = (
+    WITHOUT_REDELIVERED_SQL
     + """
 SELECT store_id, sales_person_id, full_name, sales_month, pay_all AS incentive, pay_subset AS incentive_once,
        CAST(pay_all - pay_subset AS DECIMAL(18,2)) AS overpaid

@@ -125,19 +125,20 @@ def join_sales_team(sales: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
-def star_enrich(sales: DataFrame, dims: Dimensions) -> DataFrame:
-    """Sales that match a customer, a store and a salesperson, with their details.
+def star_enrich(sales: DataFrame, dims: Dimensions, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Sales that match a customer, a store and a salesperson, with their details and the
+    columns ``carry`` of the sales.
 
     The broadcast store and team joins run first so the possibly shuffled
     customer join sees fewer rows.
     """
-    kept = sales.select("customer_id", "store_id", "sales_person_id", "sales_date", "total_cost")
+    kept = sales.select("customer_id", "store_id", "sales_person_id", "sales_date", "total_cost", *carry)
     joined = (
         kept.join(_stores(dims), "store_id")
         .join(_team(dims), "sales_person_id")
         .join(_customers(dims), "customer_id")
     )
-    return joined.select(*STAR_COLUMNS)
+    return joined.select(*STAR_COLUMNS, *carry)
 
 
 def _flag_known(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:

@@ -35,6 +35,7 @@ from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, marts, metrics
 from tillroll.operators.conform import CONFORMED_ROWS_SQL
 from tillroll.operators.enrich import ENRICHED_ROWS_SQL
+from tillroll.operators.files import csv_objects
 from tillroll.operators.ledger import (
     LEDGER_STATE_ROWS_SQL,
     LedgerLog,
@@ -43,7 +44,8 @@ from tillroll.operators.ledger import (
     run_id_of,
 )
 from tillroll.operators.metrics import INCENTIVES_SQL
-from tillroll.operators.quarantine import quarantine, write_quarantine
+from tillroll.operators.quarantine import rejected_objects, write_quarantine
+from tillroll.plans.loaded_sales import LoadedSales, load_files, publish_months
 from tillroll.schema import SALES_TEAM_MART_SCHEMA, TAKEN
 from tillroll.session import materialize
 from tillroll.sinks import files as file_sinks
@@ -65,6 +67,14 @@ class Deployment:
     def ledger_dir(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def loaded_sales(self) -> str:
+        return f"{self.root}/loaded_sales"
+
+    @property
+    def marts(self) -> str:
+        return f"{self.root}/marts"
+
     @property
     def customer_mart(self) -> str:
         return f"{self.root}/marts/customer_mart"
@@ -160,12 +170,11 @@ def run_sales_batch(
     step("register")
 
     audited = audit_ops.audit_headers(zone)
-    batch_paths = batch.select("path")
-    rejects = quarantine(zone, audited)
-    rejects = rejects.join(batch_paths, "path", "left_semi").unionByName(
-        rejects.where(F.col("verdict") == audit_ops.NOT_CSV)
-    )
-    write_quarantine(rejects, deployment.quarantine(run_id))
+    # The batch's rejected CSV files, and all other objects that aren't sales files.
+    batch_paths = batch.select("path", F.lit(True).alias("taken"))
+    rejects = rejected_objects(zone, audited).join(batch_paths, "path", "left")
+    rejects = rejects.where((F.col("verdict") == audit_ops.NOT_CSV) | F.col("taken")).drop("taken")
+    write_quarantine(zone, rejects, deployment.quarantine(run_id))
     step("quarantine")
 
     enriched = materialize(spark, _enriched(zone, dims, audited), "enriched_sales")
@@ -201,19 +210,29 @@ def refresh_months(
     dims: Dimensions,
     ledger: DataFrame,
     deployment: Deployment,
+    run_time: dt.datetime,
     rate: Decimal = metrics.DEFAULT_INCENTIVE_RATE,
 ) -> DataFrame:
-    """Recompute incentives for the months the batch touches, over all accepted
-    files, rewriting only those months' mart partitions and incentive rows."""
-    # Calendar months: a short list however many sales there are.
-    months = [r.sales_month for r in affected_months(zone, ledger).select("sales_month").collect()]
-    team = marts.sales_team_mart(_enriched(zone, dims, audit_ops.audit_headers(zone)))
-    team = team.where(F.col("sales_month").isin(months)).select(*SALES_TEAM_MART_SCHEMA.fieldNames())
-    team = materialize(spark, team, "refreshed_months")
-    file_sinks.replace_months(team, deployment.sales_team_mart_by_month, months)
-    fresh = materialize(spark, metrics.sales_incentive(team, rate), "refreshed_incentives")
-    jdbc.replace_rows(fresh, deployment.database, deployment.incentive_table, "sales_month", months)
-    return fresh
+    """Load the batch and refresh the incentives of the months it touches, over all
+    accepted files; only those months are rewritten in marts and incentive table.
+
+    Only the batch's files are parsed. What processed files add to a month is kept from
+    the runs that loaded them; a deployment that has kept nothing yet loads them first."""
+    loaded = LoadedSales(spark, deployment.loaded_sales)
+    batch = current_batch(zone, ledger).select("path")
+    if loaded.is_empty():
+        load_files(loaded, 0, zone, csv_objects(zone).join(batch, "path", "left_anti"), dims)
+    months = load_files(loaded, run_id_of(run_time), zone, batch, dims)
+    return publish_months(loaded, months, deployment.marts, deployment.database, deployment.incentive_table, rate)
+
+
+def withdraw_files(
+    loaded: LoadedSales, files: DataFrame, run_id: int, deployment: Deployment, rate: Decimal = metrics.DEFAULT_INCENTIVE_RATE
+) -> None:
+    """Take ``files`` (path), loaded by mistake, out of marts and incentives. The ledger keeps
+    them as processed, so later runs leave them out."""
+    months = loaded.withdraw(run_id, files)
+    publish_months(loaded, months, deployment.marts, deployment.database, deployment.incentive_table, rate)
 
 
 # Reference SQL (DuckDB dialect). The ledger CTEs are appended to the conformed

@@ -1,39 +1,125 @@
 """A landing zone read from a real folder of exported files.
 
-``binaryFile`` lists every object below the root (nested folders included) and
-loads each one's bytes on the executors; the bytes are decoded as UTF-8 and split
-into numbered lines with ``posexplode``. A file whose content ends with a newline
-has no line after it, matching how the files were written.
-
-Spark's file scans skip zero-byte files, so such objects do not appear in the
-listing built here (the table-based landing zone does list them); a zero-byte
-export carries no sales, so only the audit's 'empty' verdict is lost.
+The folder is listed through Hadoop's file system API, level by level, with the folders
+of a level in parallel. Unlike Spark's own file scans, this finds zero-byte files and
+names that start with "_" or ".". Contents are read by Spark's text source, which cuts a
+large file into splits for many tasks; lines are numbered by counting them in each split
+and adding up the counts of the splits before it.
+
+Every line is written to shared storage once, as a table. So all later steps see the same
+splits, even if the cluster changes its size meanwhile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root, materialize
 from tillroll.sources.tables import LandingZone
 
+# What Spark's file scans pass over, in paths below the folder.
+HIDDEN = r"/[._]|\._COPYING_$"
+LISTING_THREADS = 16
 
-def landing_from_folder(spark: SparkSession, root: str) -> LandingZone:
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    files = raw.select(
-        F.col("path"), F.col("modificationTime").alias("modification_time"), "length"
-    )
-    text = F.decode(F.col("content"), "UTF-8")
-    # Drop the empty piece after a final newline, so 'a\nb\n' is two lines.
-    body = F.when(text.endswith("\n"), F.expr("substring(decode(content, 'UTF-8'), 1, "
-                                                "length(decode(content, 'UTF-8')) - 1)")).otherwise(text)
-    lines = (
-        raw.where(F.col("length") > 0)
-        .select("path", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("bigint"))
+
+@dataclass
+class _Folder:
+    """Hadoop's view of the landing folder."""
+
+    spark: SparkSession
+    root: str
+
+    def __post_init__(self):
+        self.hadoop = self.spark._jvm.org.apache.hadoop.fs
+        self.conf = self.spark._jsc.hadoopConfiguration()
+        path = self.hadoop.Path(self.root)
+        self.fs = path.getFileSystem(self.conf)
+        self.top = self.fs.makeQualified(path)
+        self.base = self.top.toUri().getPath().rstrip("/")
+
+    def _entries(self, folder) -> tuple[list, list]:
+        files, folders = [], []
+        for status in self.fs.listStatus(folder):
+            if status.isDirectory():
+                folders.append(status.getPath())
+                continue
+            path = status.getPath().toUri().getPath()[len(self.base) :]
+            time = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            files.append((path, time, status.getLen()))
+        return files, folders
+
+    def files(self) -> list[tuple[str, dt.datetime, int]]:
+        """(path below the folder, modification time, bytes) of every file at any depth."""
+        found, level = [], [self.top]
+        with ThreadPoolExecutor(LISTING_THREADS) as pool:
+            while level:
+                entries = list(pool.map(self._entries, level))
+                found += [f for files, _ in entries for f in files]
+                level = [x for _, folders in entries for x in folders]
+        return found
+
+    def copy(self, paths: list[str], target: str) -> None:
+        """Copy each of ``paths`` to ``target`` under its number in the list."""
+        there = self.hadoop.Path(target).getFileSystem(self.conf)
+
+        def one(number: int) -> None:
+            source = self.hadoop.Path(self.top.toString() + paths[number])
+            self.hadoop.FileUtil.copy(self.fs, source, there, self.hadoop.Path(f"{target}/{number}"), False, self.conf)
+
+        with ThreadPoolExecutor(LISTING_THREADS) as pool:
+            list(pool.map(one, range(len(paths))))
+
+
+def _below(base: str) -> Column:
+    """The path of the file a row was read from, below folder ``base``."""
+    # Spark gives it as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.locate(base + "/", path) + len(base), F.length(path))
+
+
+def _text(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return reader.text(folder).select(
+        _below(base).alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    return LandingZone(files, lines)
+
+
+def numbered_lines(spark: SparkSession, read: DataFrame) -> DataFrame:
+    """path, line_no (from 0), line from rows with their file's split and their place in the
+    order of reading."""
+    read = materialize(spark, read, "landing-lines")
+    splits = read.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    line_no = (F.col("start") + F.col("place") - F.col("first")).alias("line_no")
+    return read.join(starts, ["path", "split"]).select("path", line_no, "line")
+
+
+def landing_from_folder(spark: SparkSession, root: str) -> LandingZone:
+    """The landing zone in folder ``root``; paths are those below it, starting with "/".
+
+    Lines end at a newline; one at the end of a file has no line after it."""
+    folder = _Folder(spark, root)
+    found = folder.files()
+    files = spark.createDataFrame(found, "path string, modification_time timestamp, length long")
+    files = materialize(spark, files, "landing-files")
+    hidden_rule = F.col("path").rlike(HIDDEN)
+    hidden = [r.path for r in files.where(hidden_rule & (F.col("length") > 0)).collect()]
+    read = _text(spark, folder.top.toString(), folder.base).where(~hidden_rule)
+    if hidden:
+        # Few as a rule: copied under plain names, which Spark reads.
+        target = f"{checkpoint_root(spark)}/landing-hidden/{uuid.uuid4().hex}"
+        folder.copy(hidden, target)
+        names = spark.createDataFrame([(f"/{n}", p) for n, p in enumerate(hidden)], "path string, own string")
+        copied = _text(spark, target, _Folder(spark, target).base).join(names, "path")
+        read = read.union(copied.select(F.col("own").alias("path"), "split", "place", "line"))
+    return LandingZone(files, numbered_lines(spark, read))

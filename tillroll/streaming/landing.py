@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tillroll.functions.values import full_name, month_key
 from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, metrics
-from tillroll.operators.quarantine import quarantine
+from tillroll.operators.quarantine import rejected_objects, write_quarantine
 from tillroll.schema import CONFORMED_COLUMNS, FACT_SCHEMA
 from tillroll.sources.tables import Dimensions, LandingZone
 
@@ -83,9 +83,7 @@ def _ingest_batch(lines: DataFrame, layout: StreamLayout):
             arrived.select("path")
         )
         audited = audit_ops.audit_headers(zone)
-        quarantine(zone, audited).write.mode("overwrite").parquet(
-            f"{layout.quarantine}/batch_id={batch_id}"
-        )
+        write_quarantine(zone, rejected_objects(zone, audited), f"{layout.quarantine}/batch_id={batch_id}")
         conform.conform_columns(zone, audited).write.mode("overwrite").parquet(
             f"{layout.fact}/batch_id={batch_id}"
         )
