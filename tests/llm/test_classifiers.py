@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,24 @@ def test_quality_of_documents_not_learnt_from(spark, data_dir):
     assert sum(s >= 0.5 for s in good) > 0.97 * len(good)
 
 
+@pytest.mark.parametrize("labelled", [60, 3_000])
+@pytest.mark.parametrize("informed", [True, False])
+def test_co_training_never_makes_it_worse(labelled, informed):
+    """Made-up views: one that tells the classes apart, and one that does too or hardly does."""
+    rnd = np.random.default_rng(4)
+    truth = (rnd.random(6_000) < 0.85).astype(float)
+    strong = rnd.normal(size=(6_000, 12)) + truth[:, None] * 0.8
+    weak = rnd.normal(size=(6_000, 12)) + truth[:, None] * (0.6 if informed else 0.02)
+    labels = np.where(np.arange(6_000) < labelled, truth, np.nan)
+    aucs = []
+    for rounds in (0, 4):
+        model = quality.co_train(strong, weak, labels, rounds)
+        p = model.probability(strong[4_000:], weak[4_000:])
+        aucs.append(_auc(list(zip(p.tolist(), truth[4_000:].tolist()))))
+    print(labelled, informed, aucs)
+    assert aucs[1] >= aucs[0] - 0.002
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")

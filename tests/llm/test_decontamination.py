@@ -84,7 +84,24 @@ def test_items_of_few_words_score_as_by_full_alignment(spark):
     missed = {(d, i) for d in range(80) for i in range(15)} - {(r.doc_id, r.item_id) for r in found}
     for d, i in missed:
         own = {tuple(items[i][q : q + 3]) for q in range(len(items[i]) - 2)}
-        assert _plain_align(items[i], texts[d]) < 0.5 or not own & grams[d]
+        assert _plain_align(items[i], texts[d]) < max(0.5, 7 / len(items[i])) or not own & grams[d]
+
+
+def test_phrases_that_a_short_item_shares_with_any_text(spark):
+    items = [(1, "What is the capital?"), (2, "What is the name of the longest river in the world?")]
+    texts = ["We wondered what is the best way home.", "Tell me what is the name of the dog.", "So: what is the capital? Rome."]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_matches(documents(spark, texts), benchmark).collect()] == [(2, 1)]
+
+
+def test_a_benchmark_in_several_slices(spark, monkeypatch):
+    rnd = random.Random(29)
+    items = [_words(rnd, 20) for _ in range(30)]
+    docs = documents(spark, [" ".join(w) for w in items[:20]] + ["clean text"])
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    monkeypatch.setattr("tillroll.llm.decontamination.SLICE_CHARS", 2_000)
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == {(i, i) for i in range(20)}
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [20]
 
 
 def test_an_item_in_most_documents_keeps_its_seeds(spark):

@@ -26,11 +26,15 @@ def test_hand_made_records(spark):
         record(10, "http://example.org/a", 5, "response", {"ETag": "z"}, "d3", status=500),
         record(11, "http://example.org/a", 6, "revisit", {"ETag": "y"}),
         record(12, "http://example.org/b", 6, "revisit", {"ETag": "y"}),
+        record(13, "http://example.org/s/?u=b/", 1, "response", {"ETag": '"w"'}),
+        record(14, "http://example.org/s?u=b/", 2, "revisit", {"ETag": 'W/"w"'}),
+        record(15, "http://example.org/s?u=b", 2, "revisit", {"ETag": '"w"'}),
     ]
     got = {r.record_id: r for r in resolve_revisits(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {i: (r.outcome, r.response_id) for i, r in got.items()} == {
         2: ("resolved", 1), 4: ("changed", None), 5: ("resolved", 3), 6: ("unvalidated", None), 7: ("missing", None),
         8: ("missing", None), 9: ("missing", None), 11: ("resolved", 3), 12: ("missing", None),
+        14: ("resolved", 13), 15: ("missing", None),
     }
     assert got[2].headers == {"etag": "x", "server": "s", "date": "1"}
 

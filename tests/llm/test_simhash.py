@@ -7,7 +7,7 @@ import xxhash
 
 from tests.llm.helpers import ODD_TEXTS, documents
 from tillroll.llm.components import connected_components
-from tillroll.llm.simhash import near_duplicates, near_pairs
+from tillroll.llm.simhash import drop_near_duplicates, near_duplicates, near_pairs
 from tillroll.sources.tables import read_table
 
 
@@ -66,5 +66,17 @@ def test_components_of_long_chains_and_stars(spark):
     assert {r.node: r.root for r in roots} == {i: 0 for i in range(1, 301)} | {1000 + i: 1000 for i in range(1, 500)}
 
 
+def test_one_document_of_each_group_stays(spark):
+    # doc_id 3 names two documents, one of them a copy; row 5 is repeated outright.
+    texts = [(1, "one two three four"), (2, "something else altogether here"), (3, "ONE two three four"), (3, "another text that is new")]
+    texts += [(5, "repeated row of words")] * 3 + [(6, None), (7, ""), (None, "no id at all")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], "doc_id long, text string, other string, key string")
+    kept = drop_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(
+        [texts[0], texts[1], texts[3], texts[4], texts[7], texts[9]], key=repr
+    )
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark, documents(spark, ["a"]).limit(0)).collect() == []

@@ -17,15 +17,18 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 SEED_WORDS = 3
 MIN_SCORE = 0.5
+# Fewer words in common may be a turn of phrase.
+MIN_WORDS = 7
 # Characters of benchmark text sent to the tasks at once.
 SLICE_CHARS = 16_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -82,12 +85,13 @@ def find_items(text: str, benchmark: Benchmark, min_score: float = MIN_SCORE) ->
     found = []
     for item, at in starts.items():
         own, counts = benchmark.words[item], benchmark.counts[item]
-        # More words than these can't be added to the item without falling below min_score.
-        slack = math.ceil(MATCH * len(own) * (1 - min_score) / -GAP)
+        least = max(min_score, min(1.0, MIN_WORDS / len(own)))
+        # More words than these can't be added to the item without falling below the least score.
+        slack = math.ceil(MATCH * len(own) * (1 - least) / -GAP)
         stretches: list[tuple[int, int]] = []
         for p in sorted(at):
             low, high = max(0, p - slack), p + len(own) + slack
-            if (counts & Counter(words[low:high])).total() / len(own) < min_score:
+            if (counts & Counter(words[low:high])).total() / len(own) < least:
                 continue
             if stretches and low <= stretches[-1][1]:
                 low = stretches.pop()[0]
@@ -97,35 +101,43 @@ def find_items(text: str, benchmark: Benchmark, min_score: float = MIN_SCORE) ->
             score, last = align(own, words[low:high])
             if score > best:
                 best, end = score, low + last
-        if stretches and best >= min_score:
+        if stretches and best >= least:
             found.append((benchmark.ids[item], best, end))
     return found
 
 
-def load_benchmarks(benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The items of ``benchmark`` (item_id, text) in slices. Items of fewer words than a
-    seed are left out: they can't be told from chance."""
+def slices_of(benchmark: DataFrame) -> int:
+    """The number of slices of bounded size that the items of ``benchmark`` make up."""
+    size = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    return max(1, math.ceil(2 * size / SLICE_CHARS))
+
+
+def load_slice(benchmark: DataFrame, number: int, slices: int) -> Benchmark:
+    """Slice ``number`` of the items of ``benchmark`` (item_id, text). Items of fewer words
+    than a seed are left out: they can't be told from chance."""
     items = benchmark.where("text is not null").select("item_id", "text")
-    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    slices = max(1, math.ceil(2 * size / SLICE_CHARS))
-    for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == k).orderBy("item_id").collect()
-        rows = [(r.item_id, w) for r in part if len(w := words_of(r.text)) >= SEED_WORDS]
-        seeds: dict[tuple[str, ...], list[tuple[int, int]]] = {}
-        for i, (_, w) in enumerate(rows):
-            for q, g in enumerate(grams(w)):
-                seeds.setdefault(g, []).append((i, q))
-        yield Benchmark([i for i, _ in rows], [w for _, w in rows], [Counter(w) for _, w in rows], seeds)
+    part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == number).orderBy("item_id").collect()
+    rows = [(r.item_id, w) for r in part if len(w := words_of(r.text)) >= SEED_WORDS]
+    seeds: dict[tuple[str, ...], list[tuple[int, int]]] = {}
+    for i, (_, w) in enumerate(rows):
+        for q, g in enumerate(grams(w)):
+            seeds.setdefault(g, []).append((i, q))
+    return Benchmark([i for i, _ in rows], [w for _, w in rows], [Counter(w) for _, w in rows], seeds)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """doc_id, item_id, score, word for every document of ``docs`` (doc_id, text) and item
     of ``benchmark`` (item_id, text) that align with at least ``min_score``, a share of
-    a full match; ``word`` is the number of the document's word after the passage.
-    Null texts match nothing, repeated rows match alike."""
-    parts = load_benchmarks(benchmark)
-    found = [docs.select("doc_id", F.explode(_matches("text", p, min_score)).alias("m")) for p in parts]
-    return reduce(DataFrame.union, found).select("doc_id", "m.*")
+    a full match, and MIN_WORDS words, or all of an item that has fewer; ``word`` is the
+    number of the document's word after the passage. Null texts match nothing, repeated
+    rows match alike."""
+    found, slices = None, slices_of(benchmark)
+    for k in range(slices):
+        rows = docs.select("doc_id", F.explode(_matches("text", load_slice(benchmark, k, slices), min_score)).alias("m"))
+        if slices > 1:  # only one slice is held at a time
+            rows = materialize(docs.sparkSession, rows, "benchmark-matches")
+        found = rows if found is None else found.union(rows)
+    return found.select("doc_id", "m.*")
 
 
 def _matches(column: str, part: Benchmark, min_score: float) -> Column:
@@ -141,9 +153,11 @@ def _matches(column: str, part: Benchmark, min_score: float) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` without the documents that ``benchmark_matches`` finds; all columns stay,
     and so do documents with a null text."""
-    kept = docs
-    for part in load_benchmarks(benchmark):
-        kept = kept.where(_is_clean("text", part, min_score))
+    kept, slices = docs, slices_of(benchmark)
+    for k in range(slices):
+        kept = kept.where(_is_clean("text", load_slice(benchmark, k, slices), min_score))
+        if slices > 1:
+            kept = materialize(docs.sparkSession, kept, "clean-documents")
     return kept
 
 

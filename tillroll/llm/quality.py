@@ -3,8 +3,9 @@
 One classifier sees only the text's content (characters, words and how they repeat),
 the other only metadata of the page: its language, source, length and line layout.
 Both start from a sample of labelled documents. In each round, each labels those
-unlabelled documents on which it is sure, and the other learns from them. Their
-probabilities are calibrated on labelled documents that neither was fitted on and
+unlabelled documents on which it is sure, and the other learns from them. How sure it must
+be is measured on labelled documents kept aside, so a view that knows little teaches
+nothing. Their probabilities are calibrated on labelled documents that neither was fitted on and
 combined; every document is scored.
 """
 
@@ -24,7 +25,7 @@ from tillroll.session import materialize
 # Labelled and unlabelled documents to learn from, at most.
 SAMPLE_ROWS = 20_000
 ROUNDS = 4
-CONFIDENT = 0.95
+CONFIDENT = 0.9
 _GROUPS = 16
 
 _KIND = np.full(256, 5, np.int64)  # bytes: 0 lower, 1 upper, 2 digit, 3 space, 4 symbol, 5 other letters
@@ -83,23 +84,47 @@ class QualityModel:
         return self.combined.probability(views)
 
 
+def confident_guesses(p: np.ndarray, held: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with probabilities ``p`` to label 1, and to label 0.
+
+    A row counts from that confidence on at which at least a share of CONFIDENT of the rows
+    kept aside (``held``: their probabilities, ``truth``: their labels) are right, by the
+    lower end of a 95 % interval. Both labels are given in the proportion of ``truth``."""
+    chosen = []
+    for label in (1, 0):
+        sure, own = (p, held) if label else (1 - p, 1 - held)
+        order = np.argsort(-own, kind="stable")
+        right, n = np.cumsum(truth[order] == label), np.arange(1, len(own) + 1)
+        share, z = right / n, 1.96
+        low = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        good = np.flatnonzero(low >= CONFIDENT)
+        rows = np.flatnonzero(sure >= own[order[good[-1]]]) if len(good) else np.zeros(0, int)
+        chosen.append(rows[np.argsort(-sure[rows], kind="stable")])
+    ones = truth.mean()
+    scale = min(len(chosen[0]) / max(ones, 1e-9), len(chosen[1]) / max(1 - ones, 1e-9))
+    return chosen[0][: int(scale * ones)], chosen[1][: int(scale * (1 - ones))]
+
+
 def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
     """Fit both views on ``labels`` (1, 0 or nan for unlabelled rows) and each other's
-    confident guesses. Every fourth labelled row is kept for the calibration."""
+    confident guesses. Every fourth labelled row is kept aside to measure confidence and for
+    the calibration."""
     labelled = np.flatnonzero(~np.isnan(labels))
     held = labelled[::4]
     views, known = (content, metadata), [labels.copy(), labels.copy()]
     for k in known:
         k[held] = np.nan
-    open_rows = np.isnan(labels)
+    unlabelled = np.flatnonzero(np.isnan(labels))
     for n in range(rounds + 1):
         fitted = [fit_logistic(v[~np.isnan(k)], k[~np.isnan(k)]) for v, k in zip(views, known)]
         if n == rounds:
             break
         for view, model, other in ((0, fitted[0], 1), (1, fitted[1], 0)):
             p = model.probability(views[view])
-            sure = open_rows & (np.maximum(p, 1 - p) >= CONFIDENT)
-            known[other][sure] = p[sure] >= 0.5
+            good, bad = confident_guesses(p[unlabelled], p[held], labels[held])
+            known[other][unlabelled] = np.nan
+            known[other][unlabelled[good]] = 1
+            known[other][unlabelled[bad]] = 0
     logits = np.column_stack([m.logit(v[held]) for m, v in zip(fitted, views)])
     return QualityModel(*fitted, fit_logistic(logits, labels[held]))
 

@@ -24,12 +24,13 @@ UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires
 
 def canonical_url(url: Column) -> Column:
     """``url`` in the form under which captures of one page are compared: scheme and host
-    in lower case and without "www.", no default port, fragment or trailing slash."""
+    in lower case and without "www.", no default port or fragment, and no slash at the end of
+    the path. The query stays as it is."""
     u = F.regexp_replace(F.trim(url), r"#.*$", "")
     head = F.lower(F.regexp_extract(u, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?]*)", 1))
     rest = F.regexp_replace(u, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?]*", "")
     head = F.regexp_replace(F.regexp_replace(head, r"^www\.", ""), r":(80|443)$", "")
-    return F.concat(head, F.regexp_replace(rest, r"/+$", ""))
+    return F.concat(head, F.regexp_replace(rest, r"^([^?]*?)/+(\?|$)", "$1$2"))
 
 
 def _lower_keys(headers: Column) -> Column:
@@ -84,10 +85,10 @@ def resolve_revisits(spark: SparkSession, records: DataFrame) -> DataFrame:
     revisits = rows.where("kind = 'revisit'").join(carried, ["page", "part"], "left")
     known = F.when(F.col("fetched_at").isNotNull(), F.coalesce("near", "far"))
     revisits = revisits.withColumn("r", known)
-    pairs = [
-        (F.col("digest"), F.col("r.digest")),
-        *((F.col("headers")[h], F.col("r.headers")[h]) for h in ("etag", "last-modified")),
-    ]
+    # Not-modified answers compare entity tags without regard to their weakness.
+    tags = [F.regexp_replace(F.trim(h["etag"]), "^W/", "") for h in (F.col("headers"), F.col("r.headers"))]
+    dates = [h["last-modified"] for h in (F.col("headers"), F.col("r.headers"))]
+    pairs = [(F.col("digest"), F.col("r.digest")), tags, dates]
     agree = F.array(*[a == b for a, b in pairs])
     outcome = (
         F.when(F.col("r").isNull(), "missing")

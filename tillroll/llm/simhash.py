@@ -118,3 +118,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_
     classes = entries.join(smallest, "root").select("f", "component_id")
     digits = F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint")
     return marked.join(classes, "f").select("doc_id", digits, "component_id")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` (doc_id, text and any other columns) with one row of each group that
+    ``near_duplicates`` finds: that with the smallest doc_id.
+
+    Rows that share a doc_id but not their text are documents of their own, of which the
+    one whose text has the smaller hash comes first. Of rows that share both, one stays."""
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("h")).alias("key"))
+    named = rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    groups = materialize(spark, near_duplicates(spark, named, shingle, max_bits), "near-duplicates")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).count().where("count > 1")
+    first = rows.join(others, "key", "left_anti")
+    once = first.join(repeated, "key", "left_anti")
+    return once.union(first.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
