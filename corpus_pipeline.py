@@ -31,9 +31,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest doc_id."""
-    groups = simhash.near_duplicates(spark, docs, shingle=3, max_bits=2)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other"))
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    return simhash.drop_near_duplicates(spark, docs, shingle=3, max_bits=2)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
