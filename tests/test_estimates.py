@@ -1,10 +1,10 @@
 """Sketch estimates against exact brute force, the hierarchy rollup on a made-up
-cyclic hierarchy, and the forecast against a numpy least-squares fit."""
+cyclic hierarchy, and the forecast on months kept aside."""
 
 import math
 from decimal import Decimal
 
-import numpy as np
+from pyspark.sql import functions as F
 
 from tillroll import jobs
 from tillroll.operators import approx, forecast, hierarchy
@@ -67,23 +67,31 @@ def test_hierarchy_with_cycle(spark):
     ]
 
 
-def test_forecast_matches_least_squares(spark, data_dir):
-    mart = jobs.sales_team_mart_rows(spark, f"{data_dir}/sf0.01")
-    out = {r.store_id: r for r in forecast.monthly_sales_forecast(mart).collect()}
-    monthly = mart.groupBy("store_id", "sales_month").sum("total_cost").collect()
-    series = {}
-    for r in monthly:
-        if r[2] is not None:
-            y, m = int(r.sales_month[:4]), int(r.sales_month[5:])
-            series.setdefault(r.store_id, []).append((y * 12 + m - 1, float(r[2])))
-    nxt = max(x for points in series.values() for x, _ in points) + 1
-    for store, points in series.items():
-        points = sorted(points)
-        x = np.array([p[0] for p in points], dtype=float)
-        y = np.array([p[1] for p in points])
-        want = np.polyval(np.polyfit(x, y, 1), nxt) if len(points) >= 2 else y.mean()
-        assert abs(out[store].forecast_sales - round(want, 2)) < 0.05
-        assert out[store].forecast_month == f"{nxt // 12:04d}-{nxt % 12 + 1:02d}"
+def test_forecast_of_hand_made_months(spark):
+    rows = [(1, "2024-01", 100), (1, "2024-03", 50), (1, "2024-03", 50), (2, "2023-12", 80), (3, "2024-03", -9), (4, None, 5)]
+    mart = spark.createDataFrame(rows, "store_id long, sales_month string, total_cost long")
+    got = {r.store_id: tuple(r)[1:] for r in forecast.monthly_sales_forecast(mart, decay=0.5).collect()}
+    # Store 1 has no sales in February, store 2 none since December.
+    assert got == {
+        1: ("2024-04", round((100 * 0.25 + 100) / 1.75, 2), 2),
+        2: ("2024-04", round(80 * 0.125 / 1.875, 2), 1),
+        3: ("2024-04", 0.0, 1),
+    }
+
+
+def test_forecast_beats_last_month_on_months_kept_aside(spark, data_dir):
+    mart = jobs.sales_team_mart_rows(spark, f"{data_dir}/sf0.01").select("store_id", "sales_month", "total_cost").persist()
+    sales = {(r.store_id, r.sales_month): float(r.s or 0) for r in mart.groupBy("store_id", "sales_month").agg(F.sum("total_cost").alias("s")).collect()}
+    months = sorted({m for _, m in sales if m})
+    ours = last = 0.0
+    for before, month in zip(months[-5:], months[-4:]):
+        for r in forecast.monthly_sales_forecast(mart.where(F.col("sales_month") <= before)).collect():
+            assert r.forecast_month == month and r.forecast_sales >= 0
+            truth = sales.get((r.store_id, month), 0.0)
+            ours += abs(r.forecast_sales - truth)
+            last += abs(sales.get((r.store_id, before), 0.0) - truth)
+    print("mean errors", ours, last)
+    assert ours < last
 
 
 def test_a_deep_hierarchy_is_complete(spark):

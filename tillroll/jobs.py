@@ -184,7 +184,7 @@ def sales_incentive_rows(spark: SparkSession, root: str) -> DataFrame:
 def sales_incentive(spark: SparkSession, root: str) -> DataFrame:
     """Publish the incentives, replacing the database's previous table."""
     db = jdbc_sinks.Database.from_session(spark)
-    return jdbc_sinks.jdbc_sink(sales_incentive_rows(spark, root), db, batch_plan.INCENTIVE_TABLE)
+    return jdbc_sinks.jdbc_sink(sales_incentive_rows(spark, root), db, batch_plan.INCENTIVE_TABLE, "store_id")
 
 
 def incentive_payroll_export(

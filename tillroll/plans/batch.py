@@ -193,7 +193,7 @@ def run_sales_batch(
     step("snapshot")
 
     incentive_rows = metrics.sales_incentive(team, rate)
-    jdbc.replace_table(incentive_rows, deployment.database, deployment.incentive_table)
+    jdbc.replace_rows(incentive_rows, deployment.database, deployment.incentive_table)
     step("incentive_table")
 
     log.complete(batch, run_id, run_time)
