@@ -22,6 +22,7 @@ earlier files and a month's sales can arrive in several batches.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
@@ -45,6 +46,7 @@ from tillroll.operators.ledger import (
 )
 from tillroll.operators.metrics import INCENTIVES_SQL
 from tillroll.operators.quarantine import rejected_objects, write_quarantine
+from tillroll.plans.claims import Claim
 from tillroll.plans.loaded_sales import LoadedSales, load_files, publish_months
 from tillroll.schema import SALES_TEAM_MART_SCHEMA, TAKEN
 from tillroll.session import materialize
@@ -204,6 +206,26 @@ def run_sales_batch(
     )
 
 
+def run_claimed_batch(
+    spark: SparkSession,
+    zone: LandingZone,
+    dims: Dimensions,
+    ledger_base: DataFrame,
+    deployment: Deployment,
+    run_time: dt.datetime,
+    rate: Decimal = metrics.DEFAULT_INCENTIVE_RATE,
+) -> DataFrame | None:
+    """``run_sales_batch`` unless another run of the deployment is at work; then None, with
+    nothing written."""
+    claim = Claim(spark, deployment.database, f"batch-{zlib.crc32(deployment.root.encode()):08x}")
+    with claim as held:
+        if not held:
+            return None
+        return run_sales_batch(
+            spark, zone, dims, ledger_base, deployment, run_time, rate, on_step=lambda _: claim.check()
+        )
+
+
 def refresh_months(
     spark: SparkSession,
     zone: LandingZone,
@@ -287,3 +309,13 @@ SELECT customer_id, store_id, product_name, sales_date, sales_person_id, price,
 WHERE path IN (SELECT path FROM accepted WHERE path NOT IN (SELECT path FROM data_lines
                                                            WHERE text <> ''))"""
 )
+
+# Of two runs at once, one takes every file of the batch.
+CONCURRENT_BATCH_RUNS_SQL = (
+    LEDGER_STATE_ROWS_SQL
+    + """
+SELECT path AS file_location, 1::BIGINT AS runs,
+       CASE WHEN path IN (SELECT file_location FROM file_ledger) THEN 0 ELSE 1 END::BIGINT AS registrations,
+       'I' AS status
+FROM batch"""
+)
