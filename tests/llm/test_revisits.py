@@ -35,7 +35,7 @@ def test_hand_made_records(spark):
         2: ("resolved", 1), 4: ("changed", None), 5: ("resolved", 3), 6: ("unvalidated", None), 7: ("missing", None),
         8: ("missing", None), 9: ("missing", None), 11: ("resolved", 3), 12: ("missing", None),
         14: ("resolved", 13), 15: ("missing", None),
-    }
+    }
     assert got[2].headers == {"etag": "x", "server": "s", "date": "1"}
 
 
