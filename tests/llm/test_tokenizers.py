@@ -27,14 +27,21 @@ def test_counts_are_those_of_whole_texts(spark, data_dir):
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_chunks_join_to_the_tokens_of_the_whole(seed):
+def test_spliced_encodings_are_those_of_the_whole(seed):
     tokenizer = load_tokenizer(read_tokenizer("word_bpe_49k.json"))
     rnd = random.Random(seed)
     text = "".join(rnd.choice(["a", "bc", "DEF", "é", "'s", "12", "!?", " ", "\n", "  ", "x" * 90]) for _ in range(900))
-    parts = list(token_counts.chunks(tokenizer, text, size=100, overlap=4))
-    assert "".join(parts) == text and len(parts) > 5
-    ids = [i for p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids]
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    for odd in (text, " " * 350 + text + "\n" * 500, text + "y" * 2000 + " " + text, "z1" * 900, " " * 900):
+        parts = list(token_counts.spliced_ids(tokenizer, odd, size=100, overlap=4))
+        assert [i for p in parts for i in p] == tokenizer.encode(odd, add_special_tokens=False).ids
+        assert odd is not text or len(parts) > 5
+
+
+def test_huge_documents(spark):
+    source = read_tokenizer("word_bpe_49k.json")
+    texts = ["It's a <|endoftext|> e\u0301t\u00e9 12 " * 5000, "ab1" * 30_000, "\u3000 \u00a0\u3000x" * 20_000]
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(documents(spark, texts), source).collect()}
+    assert got == {i: len(load_tokenizer(source).encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
 
 
 def test_ids_and_decoded_texts(spark, data_dir):

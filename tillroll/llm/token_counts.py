@@ -1,12 +1,13 @@
 """Exact token counts of whole documents, however long.
 
-A document is encoded in chunks, so memory stays bounded by the chunk. Cutting a
-text anywhere changes the tokens near the cut; therefore each cut is settled by
-encoding the text on both sides of it, overlapping, with offsets. A boundary holds
-for the whole text if it follows white space and both encodings agree on the
-tokens after it: the tokenizers served here never join text across white space.
-Where the overlap has no such boundary it is doubled, and a chunk without any
-grows until the next one or the end of the text.
+A huge document is encoded in overlapping chunks with offsets, so memory stays bounded by
+the chunk. Cutting a text anywhere changes the tokens near the cut; therefore two
+neighbouring encodings are spliced where both have the same tokens. Such a boundary
+holds for the whole text if it follows white space: the tokenizers served here never join
+text across it. Where the overlap has no such boundary it is doubled, up to the end of
+the text.
+
+Shorter documents are counted word by word, and each worker remembers the words it has met.
 """
 
 from __future__ import annotations
@@ -45,44 +46,59 @@ def _tokens(tokenizer: Tokenizer, text: str, start: int, end: int) -> list[tuple
     return [(start + a, start + b, i) for (a, b), i in zip(e.offsets, e.ids)]
 
 
-def stable_boundary(tokenizer: Tokenizer, text: str, start: int, cut: int, overlap: int) -> int:
-    """A position after ``start`` and near ``cut`` at which the text can be split
-    without changing its tokens; len(text) if there is none."""
-    while cut < len(text):
-        low, high = max(start, cut - overlap), min(len(text), cut + overlap)
-        before = _tokens(tokenizer, text, max(start, low - overlap), cut)
-        known = {t: k for k, t in enumerate(before)}
-        after = _tokens(tokenizer, text, low, high)
-        for k in range(len(after) - AGREEING_TOKENS):
-            at = after[k][0]
-            if at <= max(start, low) or text[at - 1] not in _SPACE or after[k] not in known:
-                continue
-            j = known[after[k]]
-            if after[k : k + AGREEING_TOKENS] == before[j : j + AGREEING_TOKENS]:
-                return at
-        overlap *= 2
-        if low == start:
-            cut += overlap
-    return len(text)
-
-
-def chunks(
+def _common_boundary(text: str, left: list[tuple], right: list[tuple]) -> tuple[int, int] | None:
+    """Where in ``left`` and in ``right`` the same tokens start after white space."""
+    known = {t: k for k, t in enumerate(left)}
+    # The first token of the later chunk may be the rest of a longer one.
+    for k in range(1, len(right) - AGREEING_TOKENS + 1):
+        j = known.get(right[k])
+        if j is None or text[right[k][0] - 1] not in _SPACE:
+            continue
+        if left[j : j + AGREEING_TOKENS] == right[k : k + AGREEING_TOKENS]:
+            return j, k
+    return None
+
+
+def spliced_ids(
     tokenizer: Tokenizer, text: str, size: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
-) -> Iterator[str]:
-    """Parts of ``text`` of about ``size`` characters whose tokens, one after
-    another, are the tokens of the whole text."""
-    start = 0
-    while len(text) - start > size:
-        end = stable_boundary(tokenizer, text, start, start + size, overlap)
-        yield text[start:end]
-        start = end
-    yield text[start:]
+) -> Iterator[list[int]]:
+    """The token ids of the whole ``text``, in parts, from encodings of about ``size``
+    characters that overlap by ``overlap`` or more."""
+    end = min(len(text), size)
+    left = _tokens(tokenizer, text, 0, end)
+    while end < len(text):
+        start, width = end, overlap
+        if not left:  # white space only, so far
+            end = min(len(text), start + size)
+            left = _tokens(tokenizer, text, start, end)
+            continue
+        while True:
+            # A wider overlap reaches further to both sides of the cut.
+            low, high = max(0, start - width), min(len(text), start + max(size, width))
+            right = _tokens(tokenizer, text, low, high)
+            at = _common_boundary(text, left, right)
+            if at or low <= left[0][0]:
+                break
+            width *= 2
+        if at:
+            yield [i for _, _, i in left[: at[0]]]
+            left = right[at[1] :]
+        else:
+            # No boundary since the last one: both chunks are encoded as one.
+            left = _tokens(tokenizer, text, left[0][0], high)
+        end = high
+    yield [i for _, _, i in left]
 
 
 def count_tokens(source: str, texts: Iterable[str]) -> list[int]:
     """The number of tokens of each text."""
     counts, tokenizer = _word_counts(source), load_tokenizer(source)
-    return [sum(sum(map(counts.__getitem__, _WORD.findall(c))) for c in chunks(tokenizer, t)) for t in texts]
+    return [
+        sum(map(counts.__getitem__, _WORD.findall(t)))
+        if len(t) <= CHUNK_CHARS
+        else sum(map(len, spliced_ids(tokenizer, t)))
+        for t in texts
+    ]
 
 
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
