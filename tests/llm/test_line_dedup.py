@@ -75,3 +75,10 @@ def test_repeated_rows_and_no_rows(spark):
     both = drop_repeated_passages(spark, docs.union(docs)).orderBy("doc_id").collect()
     assert [r.text for r in both] == [text, text, "", ""]
     assert drop_repeated_passages(spark, docs.limit(0)).collect() == []
+
+
+def test_line_ends_make_no_difference(spark):
+    text = "\n".join(f"line {i} of the passage" for i in range(12))
+    docs = documents(spark, ["own\n" + text, text.replace("\n", "\r\n") + "\r\nother"])
+    got = drop_repeated_passages(spark, docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["own\n" + text, "other"]

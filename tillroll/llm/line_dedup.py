@@ -32,7 +32,7 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     lines = docs.where("doc_id is not null and text is not null").select(
         key, F.posexplode(F.split("text", "\n")).alias("line", "s")
     )
-    s = F.trim("s")
+    s = F.btrim("s", F.lit(" \r"))  # lines match whatever their line ends
     lines = lines.select(
         "key",
         "line",
@@ -43,7 +43,6 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     # Rows that repeat with the same id and text count once and are treated alike.
     lines = lines.repartition("key").dropDuplicates(["key", "line"])
     by_line = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    by_line = Window.partitionBy("key").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     lines = lines.select(
         "*",
         F.coalesce(F.sum("words").over(by_line), F.lit(0)).alias("start"),
