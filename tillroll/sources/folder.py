@@ -26,6 +26,8 @@ from tillroll.sources.tables import LandingZone
 # What Spark's file scans pass over, in paths below the folder.
 HIDDEN = r"/[._]|\._COPYING_$"
 LISTING_THREADS = 16
+FILES = "path string, modification_time timestamp, length long"
+TEXT = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 @dataclass
@@ -83,20 +85,57 @@ def _below(base: str) -> Column:
     return F.substring(path, F.locate(base + "/", path) + len(base), F.length(path))
 
 
-def _text(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    return reader.text(folder).select(
+def _located(rows: DataFrame, base: str) -> DataFrame:
+    """The lines of a text source with the file and the split they come from."""
+    return rows.select(
         _below(base).alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        F.col("_metadata.file_size").alias("length"),
         F.col("value").alias("line"),
     )
 
 
+def _text(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    read = _located(spark.read.options(**TEXT).text(folder), base)
+    return read.select("path", "split", F.monotonically_increasing_id().alias("place"), "line")
+
+
+def arriving_lines(spark: SparkSession, root: str, max_files: int) -> DataFrame:
+    """A stream of the lines of all files below ``root``, oldest files first and at most
+    ``max_files`` at a time: path, split, modification_time, length, line. It leaves out
+    empty and hidden files."""
+    folder = _Folder(spark, root)
+    # Files may arrive with old times. The stream remembers all that it has read.
+    reader = spark.readStream.options(**TEXT, maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    return _located(reader.text(folder.top.toString()), folder.base)
+
+
+def arrived_zone(spark: SparkSession, batch: DataFrame) -> LandingZone:
+    """The landing zone of the files in one batch of ``arriving_lines``."""
+    placed = batch.withColumn("place", F.monotonically_increasing_id())
+    read = materialize(spark, placed, "landing-lines")
+    files = read.groupBy("path").agg(F.max("modification_time").alias("modification_time"), F.max("length").alias("length"))
+    return LandingZone(files, _numbered(read))
+
+
+def passed_over(spark: SparkSession, root: str, done: DataFrame) -> LandingZone:
+    """The landing zone of the empty and hidden files below ``root``, which a stream leaves
+    out, except those in ``done`` (path)."""
+    folder = _Folder(spark, root)
+    files = spark.createDataFrame(folder.files(), FILES).where(F.col("path").rlike(HIDDEN) | (F.col("length") == 0))
+    files = materialize(spark, files.join(done, "path", "left_anti"), "landing-files")
+    hidden = [r.path for r in files.where("length > 0").collect()]
+    return LandingZone(files, numbered_lines(spark, _copied(spark, folder, hidden)))
+
+
 def numbered_lines(spark: SparkSession, read: DataFrame) -> DataFrame:
     """path, line_no (from 0), line from rows with their file's split and their place in the
     order of reading."""
-    read = materialize(spark, read, "landing-lines")
+    return _numbered(materialize(spark, read, "landing-lines"))
+
+
+def _numbered(read: DataFrame) -> DataFrame:
     splits = read.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
@@ -104,22 +143,25 @@ def numbered_lines(spark: SparkSession, read: DataFrame) -> DataFrame:
     return read.join(starts, ["path", "split"]).select("path", line_no, "line")
 
 
+def _copied(spark: SparkSession, folder: _Folder, paths: list[str]) -> DataFrame:
+    """The lines of files that Spark passes over, read from copies under plain names."""
+    if not paths:
+        return spark.createDataFrame([], "path string, split long, place long, line string")
+    target = f"{checkpoint_root(spark)}/landing-hidden/{uuid.uuid4().hex}"
+    folder.copy(paths, target)
+    names = spark.createDataFrame([(f"/{n}", p) for n, p in enumerate(paths)], "path string, own string")
+    copied = _text(spark, target, _Folder(spark, target).base).join(names, "path")
+    return copied.select(F.col("own").alias("path"), "split", "place", "line")
+
+
 def landing_from_folder(spark: SparkSession, root: str) -> LandingZone:
     """The landing zone in folder ``root``; paths are those below it, starting with "/".
 
     Lines end at a newline; one at the end of a file has no line after it."""
     folder = _Folder(spark, root)
-    found = folder.files()
-    files = spark.createDataFrame(found, "path string, modification_time timestamp, length long")
-    files = materialize(spark, files, "landing-files")
+    files = materialize(spark, spark.createDataFrame(folder.files(), FILES), "landing-files")
     hidden_rule = F.col("path").rlike(HIDDEN)
+    # Few as a rule.
     hidden = [r.path for r in files.where(hidden_rule & (F.col("length") > 0)).collect()]
     read = _text(spark, folder.top.toString(), folder.base).where(~hidden_rule)
-    if hidden:
-        # Few as a rule: copied under plain names, which Spark reads.
-        target = f"{checkpoint_root(spark)}/landing-hidden/{uuid.uuid4().hex}"
-        folder.copy(hidden, target)
-        names = spark.createDataFrame([(f"/{n}", p) for n, p in enumerate(hidden)], "path string, own string")
-        copied = _text(spark, target, _Folder(spark, target).base).join(names, "path")
-        read = read.union(copied.select(F.col("own").alias("path"), "split", "place", "line"))
-    return LandingZone(files, numbered_lines(spark, read))
+    return LandingZone(files, numbered_lines(spark, read.union(_copied(spark, folder, hidden))))

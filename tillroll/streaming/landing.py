@@ -1,13 +1,12 @@
 """Landing files ingested continuously as they arrive.
 
-The stream source is the landing zone's arrival feed: a folder to which the
-object store's notifications (path, modification_time, length) are appended as
-Parquet files, read in arrival order. Each micro-batch takes the new objects'
-lines, audits their headers, writes rejected objects to the quarantine and
-appends the accepted files' conformed rows to the sales fact. Every
+The stream source is the landing folder itself. Each micro-batch reads only the files
+that arrived since the last one, audits their headers, writes rejected objects to the
+quarantine and appends the accepted files' conformed rows to the sales fact. Every
 micro-batch writes under its own batch id, replacing a partial earlier attempt,
-and the checkpoint records which feed files are done, so a restart neither
-repeats nor skips a file.
+and the checkpoint records which files are done, so a restart neither repeats nor
+skips a file. Empty and hidden files, which Spark's file stream leaves out, follow in a
+batch of their own.
 
 The incentive stream reads that sales fact as a stream, joins the dimensions
 (stream-static joins, broadcast after a size check) and keeps per store,
@@ -20,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,16 +29,9 @@ from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, metrics
 from tillroll.operators.quarantine import rejected_objects, write_quarantine
 from tillroll.schema import CONFORMED_COLUMNS, FACT_SCHEMA
+from tillroll.sources.folder import FILES, arrived_zone, arriving_lines, passed_over
 from tillroll.sources.tables import Dimensions, LandingZone
 
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modification_time", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-    ]
-)
-
 CONFORMED_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType())]
     + FACT_SCHEMA.fields
@@ -55,6 +48,10 @@ class StreamLayout:
     def fact(self) -> str:
         return f"{self.root}/sales_fact"
 
+    @property
+    def files(self) -> str:
+        return f"{self.root}/files"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -72,46 +69,46 @@ class StreamLayout:
         return f"{self.root}/incentives"
 
 
-def publish_arrivals(arrivals: DataFrame, feed_dir: str) -> None:
-    """Append object notifications to the arrival feed."""
-    arrivals.select(*FEED_SCHEMA.fieldNames()).write.mode("append").parquet(feed_dir)
+def _take(zone: LandingZone, layout: StreamLayout, batch_id: int) -> None:
+    """Write what the files of ``zone`` bring in; the list of them comes last."""
+    audited = audit_ops.audit_headers(zone)
+    write_quarantine(zone, rejected_objects(zone, audited), f"{layout.quarantine}/batch_id={batch_id}")
+    conform.conform_columns(zone, audited).write.mode("overwrite").parquet(f"{layout.fact}/batch_id={batch_id}")
+    zone.files.write.mode("overwrite").parquet(f"{layout.files}/batch_id={batch_id}")
+    audited.files.unpersist()
 
 
-def _ingest_batch(lines: DataFrame, layout: StreamLayout):
-    def handle(arrived: DataFrame, batch_id: int) -> None:
-        zone = LandingZone(arrived.select(*FEED_SCHEMA.fieldNames()), lines).restrict(
-            arrived.select("path")
-        )
-        audited = audit_ops.audit_headers(zone)
-        write_quarantine(zone, rejected_objects(zone, audited), f"{layout.quarantine}/batch_id={batch_id}")
-        conform.conform_columns(zone, audited).write.mode("overwrite").parquet(
-            f"{layout.fact}/batch_id={batch_id}"
-        )
-        audited.files.unpersist()
+def read_files(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """path, modification_time, length and batch_id of every file taken so far."""
+    schema = f"{FILES}, batch_id long"
+    try:
+        return spark.read.schema(schema).parquet(layout.files)
+    except AnalysisException:  # nothing taken yet
+        return spark.createDataFrame([], schema)
+
 
-    return handle
+def _take_passed_over(spark: SparkSession, folder: str, layout: StreamLayout) -> None:
+    """Take empty and hidden files, in batches numbered from -1 down."""
+    done = read_files(spark, layout)
+    zone = passed_over(spark, folder, done.where("batch_id < 0").select("path"))
+    if not zone.files.isEmpty():
+        last = done.agg(F.least(F.min("batch_id"), F.lit(0))).first()[0]
+        _take(zone, layout, last - 1)
 
 
 def landing_stream_ingest(
-    spark: SparkSession,
-    feed_dir: str,
-    lines: DataFrame,
-    layout: StreamLayout,
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, folder: str, layout: StreamLayout, max_files_per_trigger: int = 1000
 ) -> DataFrame:
-    """Process every arrival not yet done, then return the sales fact."""
-    arrivals = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(feed_dir)
-    )
+    """Process every file below ``folder`` not yet done, then return the sales fact."""
     query = (
-        arrivals.writeStream.foreachBatch(_ingest_batch(lines, layout))
+        arriving_lines(spark, folder, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: _take(arrived_zone(spark, batch), layout, batch_id))
         .option("checkpointLocation", layout.ingest_checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    _take_passed_over(spark, folder, layout)
     return read_fact(spark, layout)
 
 
