@@ -32,6 +32,7 @@ from tillroll.operators import ledger as ledger_ops
 from tillroll.operators import quarantine as quarantine_ops
 from tillroll.plans import batch as batch_plan
 from tillroll.plans.loaded_sales import LoadedSales, load_files, publish_months
+from tillroll.plans.recovery import recover_files
 from tillroll.schema import INCENTIVE_SCHEMA
 from tillroll.session import checkpoint_root, fresh_folder, materialize, run_time, warehouse_root
 from tillroll.sinks import files as file_sinks
@@ -259,6 +260,14 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_ops.read_quarantine(spark, target)
 
 
+def rejected_file_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of rejected files that only have their name or header written differently,
+    added to a new sales fact."""
+    zone, fact = _landing(spark, root), fresh_folder(spark, "sales_fact")
+    file_sinks.write_replacing(conform.conform_columns(zone), fact)
+    return recover_files(spark, zone, fact, fresh_folder(spark, "quarantine"))
+
+
 # File ledger and batch scope
 
 

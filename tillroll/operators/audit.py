@@ -53,23 +53,28 @@ def header_lines(zone: LandingZone) -> DataFrame:
     )
 
 
-def audit_headers(zone: LandingZone) -> HeaderAudit:
-    """Audit every CSV object's header."""
+def audit_headers(zone: LandingZone, forgiving: bool = False) -> HeaderAudit:
+    """Audit every CSV object's header.
+
+    With ``forgiving``, the '.csv' ending and the names may be in any case, blanks around
+    names don't count, and columns without a name are left out."""
     headers = header_lines(zone)
-    csv = csv_objects(zone).join(headers, "path", "left")
+    csv = csv_objects(zone, forgiving).join(headers, "path", "left")
 
     required = _required()
     has_header = F.col("header").isNotNull()
     audited = with_fields(csv, "header", "names")
     n = F.col("names")
-    blank_or_twice = F.exists(n, lambda x: x == "") | (
-        F.size(F.array_distinct(n)) < F.size(n)
-    )
+    if forgiving:
+        audited = audited.withColumn("names", F.transform(n, lambda x: F.lower(F.trim(x))))
+    named = F.filter(n, lambda x: x != "")
+    taken, not_extra = (named, F.array_append(required, F.lit(""))) if forgiving else (n, required)
+    blank_or_twice = F.size(F.array_distinct(named)) < F.size(taken)
     missing = F.when(~has_header, required).otherwise(
         F.filter(required, lambda r: ~F.array_contains(n, r))
     )
     extra = F.when(~has_header, F.array().cast("array<string>")).otherwise(
-        F.filter(n, lambda x: ~F.array_contains(required, x))
+        F.filter(taken, lambda x: ~F.array_contains(required, x))
     )
     audited = (
         audited.withColumn("missing", missing)
@@ -88,7 +93,7 @@ def audit_headers(zone: LandingZone) -> HeaderAudit:
         "extra_pos",
         F.filter(
             F.sequence(F.lit(1), F.greatest(F.size(n), F.lit(1))),
-            lambda i: (i <= F.size(n)) & ~F.array_contains(required, F.element_at(n, i)),
+            lambda i: (i <= F.size(n)) & ~F.array_contains(not_extra, F.element_at(n, i)),
         ),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     return HeaderAudit(audited)

@@ -137,14 +137,8 @@ def distinct_rows(fact: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the conformed rows, written independently
 # of the Spark plan: fields are tokenised with a regular expression instead of a
 # CSV parser. Other reference queries extend this WITH-chain.
-CONFORMED_ROWS_SQL = (
-    AUDITED_FILES_SQL
-    + f""", accepted AS (
-  SELECT path, names,
-         list_filter(range(1, len(names) + 1),
-                     lambda i: NOT list_contains({SQL_REQUIRED_LIST}, names[i])) AS extra_pos
-  FROM audited WHERE verdict = 'ok'
-), data_lines AS (
+# It goes on from the accepted files: path, names, extra_pos.
+PARSED_ROWS_SQL = f"""data_lines AS (
   SELECT path, line_no, regexp_replace(line, '\\r$', '') AS text
   FROM landing_lines WHERE line_no >= 1
 ), parsed AS (
@@ -169,6 +163,16 @@ CONFORMED_ROWS_SQL = (
     END AS additional_columns
   FROM parsed
 )"""
+
+CONFORMED_ROWS_SQL = (
+    AUDITED_FILES_SQL
+    + f""", accepted AS (
+  SELECT path, names,
+         list_filter(range(1, len(names) + 1),
+                     lambda i: NOT list_contains({SQL_REQUIRED_LIST}, names[i])) AS extra_pos
+  FROM audited WHERE verdict = 'ok'
+), """
+    + PARSED_ROWS_SQL
 )
 
 CONFORM_COLUMNS_SQL = CONFORMED_ROWS_SQL + "\nSELECT * FROM conformed"

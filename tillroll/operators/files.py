@@ -28,9 +28,11 @@ def classify_files(zone: LandingZone) -> DataFrame:
     return zone.files.select("path", name.alias("file_name"), file_kind(name).alias("kind"))
 
 
-def csv_objects(zone: LandingZone) -> DataFrame:
-    """Landing objects of kind 'csv' with their upload time and size."""
-    return zone.files.where(base_name(F.col("path")).endswith(".csv"))
+def csv_objects(zone: LandingZone, any_case: bool = False) -> DataFrame:
+    """Landing objects of kind 'csv' with their upload time and size; with ``any_case``,
+    those that end in '.CSV' and the like too."""
+    name = base_name(F.col("path"))
+    return zone.files.where((F.lower(name) if any_case else name).endswith(".csv"))
 
 
 # Reference SQL (DuckDB dialect).
