@@ -455,6 +455,10 @@ def walk_in_share(spark: SparkSession, root: str) -> DataFrame:
     return insights.walk_in_share(enriched_sales(spark, root))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return insights.customer_retention(customer_mart_rows(spark, root))
+
+
 def seller_win_streaks(spark: SparkSession, root: str) -> DataFrame:
     return insights.seller_win_streaks(sales_team_mart_rows(spark, root))
 

@@ -12,8 +12,11 @@
 * ``seller_tenure_performance``: each seller's month against the store's average, by
   months since joining, to see how long new sellers take to reach its level.
 
-All are aggregates whose groups are store-months or a seller's months in one
-store, so no group grows with the number of sales.
+* ``customer_retention``: how many new customers of each month come back in later
+  months, and what they spend.
+
+All are aggregates whose groups are store-months, a seller's months in one store or a
+customer's months, so no group grows with the number of sales.
 """
 
 from __future__ import annotations
@@ -191,6 +194,37 @@ SELECT store_id, strftime(sales_date, '%Y-%m') AS sales_month, count(*) AS retur
 FROM orphans WHERE quantity < 0 GROUP BY 1, 2"""
 )
 
+
+def customer_retention(customer_mart: DataFrame, walk_in: int = WALK_IN_CUSTOMER) -> DataFrame:
+    """Per month in which customers first bought, and per month from then to the last one
+    with sales: how many of them came back and what they spent. Months in which nobody did
+    have a row too; the walk-in customer, who stands for many people, doesn't count."""
+    rows = customer_mart.where(F.col("sales_date").isNotNull() & (F.col("customer_id") != walk_in))
+    visits = rows.groupBy("customer_id", F.trunc("sales_date", "MM").alias("month")).agg(F.sum("total_cost").alias("spend"))
+    first = F.min("month").over(Window.partitionBy("customer_id")).alias("first")
+    active = visits.select("*", first).groupBy("first", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("spend").alias("spend")
+    )
+    cohorts = active.groupBy("first").agg(
+        F.sum(F.when(F.col("month") == F.col("first"), F.col("active_customers"))).alias("customers"),
+        F.max("month").alias("last"),
+    )
+    # One row per month, so a single task can find the last of all.
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))
+    grid = cohorts.withColumn("last", last).select(
+        "first", "customers", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    )
+    came = F.coalesce("active_customers", F.lit(0))
+    return grid.join(active, ["first", "month"], "left").select(
+        month_key(F.col("first")).alias("first_month"),
+        F.months_between("month", "first").cast("int").alias("months_later"),
+        "customers",
+        came.alias("active_customers"),
+        (came / F.col("customers")).alias("retention"),
+        money_out(F.coalesce("spend", F.lit(Decimal("0.00")))).alias("total_spend"),
+    )
+
+
 WALK_IN_SHARE_SQL = (
     MARTS_SQL
     + f"""
@@ -223,3 +257,24 @@ SELECT store_id, sales_person_id, CAST(sum(length) AS BIGINT) AS wins,
        arg_min(start_month, struct_pack(neg := -length, s := start_month)) AS streak_start
 FROM runs GROUP BY 1, 2"""
 )
+
+CUSTOMER_RETENTION_SQL = (
+    MARTS_SQL
+    + f""", visits AS (
+  SELECT customer_id, CAST(date_trunc('month', sales_date) AS DATE) AS month, sum(total_cost) AS spend
+  FROM customer_mart WHERE sales_date IS NOT NULL AND customer_id <> {WALK_IN_CUSTOMER} GROUP BY 1, 2
+), firsts AS (
+  SELECT customer_id, min(month) AS first FROM visits GROUP BY 1
+), months AS (
+  SELECT first, count(*) AS customers,
+         unnest(generate_series(first, (SELECT max(month) FROM visits), INTERVAL 1 MONTH)) AS month
+  FROM firsts GROUP BY first
+)
+SELECT strftime(m.first, '%Y-%m') AS first_month,
+       CAST(date_diff('month', m.first, m.month) AS INTEGER) AS months_later, m.customers,
+       count(v.customer_id) AS active_customers, count(v.customer_id) / m.customers AS retention,
+       CAST(coalesce(sum(v.spend), 0) AS DOUBLE) AS total_spend
+FROM months m LEFT JOIN (SELECT * FROM visits JOIN firsts USING (customer_id)) v
+  ON v.first = m.first AND v.month = m.month
+GROUP BY m.first, m.month, m.customers"""
+)
