@@ -99,8 +99,9 @@ def best_in_block(
     score = np.zeros(len(alive))
     for n, s in enumerate(steps):
         e = s + DIMENSIONS_PER_STEP
-        part = x[s:e] if len(alive) == x.shape[1] else x[s:e, alive]
-        score = score + q[s:e] @ part
+        # Picking columns takes longer than multiplying them, unless few are left.
+        few = len(alive) < x.shape[1] // 8
+        score = score + (q[s:e] @ x[s:e, alive] if few else (q[s:e] @ x[s:e])[alive])
         if e < len(q) and len(alive):
             slack = rest[n + 1] * left[n + 1][alive]
             if len(alive) > k:
