@@ -60,6 +60,13 @@ def test_crowded_halves_lose_no_pair(spark):
     assert got == {(min(v, v ^ m), max(v, v ^ m)) for v in values for m in flips if v ^ m in values}
 
 
+def test_lookups_are_not_gathered_on_the_driver(spark):
+    # So few that Spark would broadcast them if left to choose.
+    pairs = near_pairs(spark, spark.range(10).selectExpr("id AS f"), 2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 500)] + [(7, 7)]
     roots = connected_components(spark, spark.createDataFrame(edges, "a long, b long")).collect()

@@ -9,6 +9,10 @@ Documents with equal fingerprints are one entry, however many they are. Where ve
 many different fingerprints share a half, their pairs would grow with the square of
 that number; these look up whole fingerprints within k bits instead, of which each
 finds at most one entry.
+
+Each entry looks up dozens of values, which Spark takes for as many rows as there are
+entries when it estimates sizes. So these joins ask for a merge join: a broadcast would
+gather all values on the driver.
 """
 
 from __future__ import annotations
@@ -90,11 +94,11 @@ def near_pairs(spark: SparkSession, entries: DataFrame, max_bits: int) -> DataFr
     near = _masks(ball(HALF, max_bits // 2)).alias("mask")
     probes = table.select(F.col("f").alias("a"), "part", "value", near)
     probes = probes.select("a", "part", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-    found = probes.join(calm.withColumnRenamed("f", "b"), ["part", "value"]).select("a", "b")
+    found = probes.hint("merge").join(calm.withColumnRenamed("f", "b"), ["part", "value"]).select("a", "b")
     hot = table.join(crowded, ["part", "value"], "left_semi").select("f").distinct()
     reach = hot.select("f", _masks(whole).alias("mask"))
     reach = reach.select(F.col("f").alias("a"), F.col("f").bitwiseXOR(F.col("mask")).alias("b"))
-    found = found.union(reach.join(entries.select(F.col("f").alias("b")), "b").select("a", "b"))
+    found = found.union(reach.hint("merge").join(entries.select(F.col("f").alias("b")), "b").select("a", "b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return found.where((F.col("a") != F.col("b")) & close).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -112,12 +116,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_
     marked = materialize(spark, fingerprints(docs, shingle), "fingerprints")
     entries = materialize(spark, marked.groupBy("f").agg(F.min("doc_id").alias("first")), "entries")
     roots = connected_components(spark, near_pairs(spark, entries, max_bits))
-    entries = entries.join(roots.withColumnRenamed("node", "f"), "f", "left")
+    entries = entries.hint("merge").join(roots.withColumnRenamed("node", "f"), "f", "left")
     entries = entries.withColumn("root", F.coalesce("root", "f"))
     smallest = entries.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = entries.join(smallest, "root").select("f", "component_id")
+    classes = entries.hint("merge").join(smallest, "root").select("f", "component_id")
     digits = F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint")
-    return marked.join(classes, "f").select("doc_id", digits, "component_id")
+    return marked.hint("merge").join(classes, "f").select("doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
