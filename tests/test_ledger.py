@@ -59,6 +59,15 @@ WHERE b.path NOT IN (SELECT file_location FROM ledger_states)"""
     assert batch_plan.current_batch(zone, log.rows()).count() == 0
 
 
+@pytest.mark.parametrize("job, status", [(jobs.ledger_complete, "I")])
+def test_ledger_jobs_need_no_database(spark, data_dir, monkeypatch, job, status):
+    def missing(spark):
+        raise ValueError("no database is set")
+
+    monkeypatch.setattr(jobs.jdbc_sinks.Database, "from_session", missing)
+    assert {r.status for r in job(spark, f"{data_dir}/sf0.001").collect()} == {status}
+
+
 def test_quarantine_bytes(spark, scale):
     root, con = scale
     got = {r.path: (r.verdict, r.length, bytes(r.content))
