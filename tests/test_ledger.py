@@ -59,7 +59,7 @@ WHERE b.path NOT IN (SELECT file_location FROM ledger_states)"""
     assert batch_plan.current_batch(zone, log.rows()).count() == 0
 
 
-@pytest.mark.parametrize("job, status", [(jobs.ledger_complete, "I")])
+@pytest.mark.parametrize("job, status", [(jobs.ledger_register, "A"), (jobs.ledger_complete, "I")])
 def test_ledger_jobs_need_no_database(spark, data_dir, monkeypatch, job, status):
     def missing(spark):
         raise ValueError("no database is set")
