@@ -79,6 +79,8 @@ def test_gcm_detects_tampering(spark):
 def test_keys_are_redacted_from_plans(spark):
     from tillroll.session import RECOMMENDED_CONF
 
+    # The session may have the recommended settings from an earlier test.
+    spark.conf.unset("spark.sql.redaction.string.regex")
     plain = spark.range(1).select(encrypt(F.lit("x"), KEY).alias("e"))
     assert KEY in plain._jdf.queryExecution().toString()
     spark.conf.set("spark.sql.redaction.string.regex", RECOMMENDED_CONF["spark.sql.redaction.string.regex"])
