@@ -82,3 +82,10 @@ def test_line_ends_make_no_difference(spark):
     docs = documents(spark, ["own\n" + text, text.replace("\n", "\r\n") + "\r\nother"])
     got = drop_repeated_passages(spark, docs).orderBy("doc_id").collect()
     assert [r.text for r in got] == ["own\n" + text, "other"]
+
+
+def test_passages_are_not_gathered_on_the_driver(spark):
+    # So few that Spark would broadcast them if left to choose.
+    kept = drop_repeated_passages(spark, documents(spark, ["a b c\nd e f", "d e f", "a b c\nd e f"]), 3)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plan

@@ -73,6 +73,12 @@ def test_groups_are_not_gathered_on_the_driver(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_copies_are_not_gathered_on_the_driver(spark):
+    kept = drop_near_duplicates(spark, documents(spark, ["one text", "another text", "one text"]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 500)] + [(7, 7)]
     roots = connected_components(spark, spark.createDataFrame(edges, "a long, b long")).collect()

@@ -12,6 +12,9 @@ its last. The first occurrence stays and later ones are deleted.
 All steps are built-in DataFrame functions. Only hashes and positions are shuffled,
 and the texts once, to meet their deletions. Each occurrence is compared with the
 first one only, so a passage that a third of the corpus shares costs one row for each.
+
+What repeats grows with the corpus, though its files are small for their content. So the
+joins ask for a merge join: a broadcast would gather it on the driver.
 """
 
 from __future__ import annotations
@@ -75,10 +78,10 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WOR
     at = F.struct("key", "line")
     shared = windows.groupBy("seed").agg(F.min(at).alias("a"), F.max(at).alias("b")).where("a <> b")
     shared = materialize(spark, shared.select("seed"), "line-seeds")
-    candidates = windows.join(shared, "seed", "left_semi")
+    candidates = windows.hint("merge").join(shared, "seed", "left_semi")
     first = candidates.groupBy("seed", "content").agg(F.min(at).alias("first"), F.count("*").alias("n"))
     first = materialize(spark, first.where("n > 1").drop("n"), "line-passages")
-    later = windows.join(first, ["seed", "content"]).where(at != F.col("first"))
+    later = windows.hint("merge").join(first, ["seed", "content"]).where(at != F.col("first"))
     found = later.groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct(F.col("line").alias("first"), "last", "before"))).alias("runs")
     )
@@ -109,7 +112,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int
     rows = docs.select(
         F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     )
-    joined = rows.join(runs, "key", "left")
+    joined = rows.hint("merge").join(runs, "key", "left")
     kept = F.expr("""
         transform(array(split(row.text, '\\n')), lines -> array_join(flatten(transform(
             sequence(0, size(runs[0])),

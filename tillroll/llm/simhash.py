@@ -135,6 +135,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 3,
     groups = materialize(spark, near_duplicates(spark, named, shingle, max_bits), "near-duplicates")
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("key"))
     repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).count().where("count > 1")
-    first = rows.join(others, "key", "left_anti")
-    once = first.join(repeated, "key", "left_anti")
-    return once.union(first.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
+    # These keys grow with the corpus, too.
+    first = rows.hint("merge").join(others, "key", "left_anti")
+    once = first.hint("merge").join(repeated, "key", "left_anti")
+    more = first.hint("merge").join(repeated, "key", "left_semi")
+    return once.union(more.dropDuplicates(["key"])).select("row.*")
