@@ -5,6 +5,7 @@ and partition pruning on the month/store partitioned mart."""
 import tempfile
 
 from tillroll import jobs
+from tillroll.operators import enrich
 from tillroll.sinks import files as file_sinks
 
 
@@ -59,3 +60,14 @@ def test_partitioned_mart_prunes_months(spark, data_dir):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(sales_month" in plan
     assert one.count() == mart.where(mart.sales_month == month).count()
+
+
+def test_sales_of_one_customer_are_not_sorted(spark, data_dir, monkeypatch):
+    few = jobs.star_enrich(spark, f"{data_dir}/sf0.001")
+    monkeypatch.setattr(enrich, "FEW_CUSTOMERS", 0)
+    many = jobs.star_enrich(spark, f"{data_dir}/sf0.001")
+    plan = _plan(many).split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan.split("InMemoryRelation")[0]
+    assert many.count() > 0 and many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
+    orphans = _plan(jobs.orphan_sales(spark, f"{data_dir}/sf0.001")).split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in orphans

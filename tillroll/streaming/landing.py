@@ -135,7 +135,7 @@ def streaming_sales_incentive(
         kept.join(enrich.store_columns(dims.stores), "store_id")
         .join(enrich.resolve_columns(dims.staff), "sales_person_id")
         .join(
-            enrich.customer_columns(dims.shoppers).select("customer_id"),
+            enrich.customer_columns(enrich.joinable(dims.shoppers)).select("customer_id"),
             "customer_id",
         )
     )
