@@ -9,7 +9,7 @@ import pytest
 
 from tillroll.operators import audit, conform, quarantine
 from tillroll.plans.folder_ingest import ingest_folder
-from tillroll.sources.folder import landing_from_folder
+from tillroll.sources.folder import _Folder, landing_from_folder
 
 HEADER = "customer_id,store_id,product_name,sales_date,sales_person_id,price,quantity,total_cost"
 SALE = '1,100,"rice, long",2024-01-05,1,50,2,100.50'
@@ -53,6 +53,18 @@ def test_every_file_and_line(spark, folder, split_bytes):
     assert {r.verdict for r in audit.schema_audit(zone).collect()} == {"ok", "empty"}
 
 
+def test_mounted_folder_is_listed_by_the_system(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="landing zone-")
+    os.makedirs(root + "/.a/b é")
+    for name in ("/.a/b é/x+1.csv", "/.x.csv.crc", "/_empty", "/y.crc"):
+        with open(root + name, "w") as f:
+            f.write(name[2:6])
+    found = _Folder(spark, root)
+    through_hadoop = sorted(found._remote_files())
+    monkeypatch.delattr(_Folder, "_entries")
+    assert sorted(found.files()) == through_hadoop and len(through_hadoop) == 3
+
+
 def test_report_of_each_file(spark, folder):
     fact = tempfile.mkdtemp(prefix="fact-") + "/sales"
     got = {r.path: (r.length, r.verdict, r.loaded_rows, str(r.loaded_amount)) for r in ingest_folder(spark, folder, fact).collect()}
