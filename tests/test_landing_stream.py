@@ -39,3 +39,21 @@ def test_each_batch_takes_new_files_only(spark):
     assert batches == {"/a/1.csv": 0, "/notes.txt": 0, "/empty.csv": -1, "/b/1.csv": 1, "/_hidden.csv": -2}
     rejected = [(r.path, r.verdict) for b in (0, -1) for r in read_quarantine(spark, f"{layout.quarantine}/batch_id={b}").collect()]
     assert rejected == [("/notes.txt", "not_csv"), ("/empty.csv", "empty")]
+
+
+def test_files_are_looked_up_in_few_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    layout = StreamLayout(tempfile.mkdtemp(prefix="stream-") + "/out")
+    for n in range(60):
+        _write(folder, f"/{n}.csv", HEADER + "1,2,rice,2024-01-05,3,50,2,100\n")
+    tracker = spark.sparkContext.statusTracker()
+
+    def stage():
+        spark.sparkContext.setJobGroup("mark", "")
+        spark.sparkContext.parallelize([1], 1).count()
+        return max(s for job in tracker.getJobIdsForGroup("mark") for s in tracker.getJobInfo(job).stageIds)
+
+    first = stage()
+    assert landing_stream_ingest(spark, folder, layout).count() == 60
+    stages = [tracker.getStageInfo(n) for n in range(first, stage())]
+    assert max(s.numTasks for s in stages if s) < 60

@@ -29,7 +29,7 @@ from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, metrics
 from tillroll.operators.quarantine import rejected_objects, write_quarantine
 from tillroll.schema import CONFORMED_COLUMNS, FACT_SCHEMA
-from tillroll.sources.folder import FILES, arrived_zone, arriving_lines, passed_over
+from tillroll.sources.folder import FILES, arrived_zone, arriving_lines, few_lookup_tasks, passed_over
 from tillroll.sources.tables import Dimensions, LandingZone
 
 CONFORMED_SCHEMA = T.StructType(
@@ -100,14 +100,15 @@ def landing_stream_ingest(
     spark: SparkSession, folder: str, layout: StreamLayout, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Process every file below ``folder`` not yet done, then return the sales fact."""
-    query = (
-        arriving_lines(spark, folder, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: _take(arrived_zone(spark, batch), layout, batch_id))
-        .option("checkpointLocation", layout.ingest_checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with few_lookup_tasks(spark):
+        query = (
+            arriving_lines(spark, folder, max_files_per_trigger)
+            .writeStream.foreachBatch(lambda batch, batch_id: _take(arrived_zone(spark, batch), layout, batch_id))
+            .option("checkpointLocation", layout.ingest_checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     _take_passed_over(spark, folder, layout)
     return read_fact(spark, layout)
 
