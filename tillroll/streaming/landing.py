@@ -29,6 +29,7 @@ from tillroll.operators import audit as audit_ops
 from tillroll.operators import conform, enrich, metrics
 from tillroll.operators.quarantine import rejected_objects, write_quarantine
 from tillroll.schema import CONFORMED_COLUMNS, FACT_SCHEMA
+from tillroll.session import at_most
 from tillroll.sources.folder import FILES, arrived_zone, arriving_lines, few_lookup_tasks, passed_over
 from tillroll.sources.tables import Dimensions, LandingZone
 
@@ -153,12 +154,15 @@ def streaming_sales_incentive(
         paid = metrics.incentives(metrics.ranked_totals(current))
         metrics.incentive_rows(paid).write.mode("overwrite").parquet(layout.incentives)
 
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", layout.totals_checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # Totals are few, and every trigger opens and saves all parts of their state. A restart
+    # keeps the number of parts that the checkpoint has.
+    with at_most(spark, "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism):
+        query = (
+            totals.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", layout.totals_checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.parquet(layout.incentives)
