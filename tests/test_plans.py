@@ -5,7 +5,7 @@ and partition pruning on the month/store partitioned mart."""
 import tempfile
 
 from tillroll import jobs
-from tillroll.operators import enrich
+from tillroll.operators import approx, enrich
 from tillroll.sinks import files as file_sinks
 
 
@@ -71,3 +71,14 @@ def test_sales_of_one_customer_are_not_sorted(spark, data_dir, monkeypatch):
     assert many.count() > 0 and many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
     orphans = _plan(jobs.orphan_sales(spark, f"{data_dir}/sf0.001")).split("Initial Plan")[0]
     assert "ShuffledHashJoin" in orphans
+
+
+def test_customers_are_counted_in_all_partitions(spark):
+    # One store has all sales, and one task reads them.
+    sales = spark.range(6000, numPartitions=1).selectExpr(
+        "1 AS store_id", "date'2024-01-01' AS sales_date", "id % 3000 AS customer_id"
+    )
+    counted = approx.approx_customers_per_store_month(sales)
+    assert [r.approx_customers for r in counted.collect()] == [3000.0]
+    plan = _plan(counted).split("Initial Plan")[0]
+    assert 0 < plan.find("partial_theta_sketch_agg") < plan.find("REPARTITION_BY_NUM")

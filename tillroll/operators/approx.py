@@ -1,8 +1,8 @@
 """Sketch-based estimates per store and month.
 
-Distinct customers come from a theta sketch that combines on the map side, so no
-(store, month, customer) triple is shuffled. It is exact up to its size, 16,384
-customers, and within about 1% beyond.
+Distinct customers come from a theta sketch. It is exact up to its size, 16,384
+customers, and within about 1% beyond. Spark sorts the rows of a task that meets many
+stores and months in memory, so sales are dealt to all shuffle partitions first.
 
 Quantiles come from Spark's Greenwald-Khanna sketch (``percentile_approx``),
 whose rank error is at most n / accuracy.
@@ -17,6 +17,9 @@ from tillroll.functions.values import month_key
 
 # The distinct-count sketch keeps 2 ** 14 hashes.
 DISTINCT_LOG_SIZE = 14
+# Tasks among which the customers of one store and month are dealt, for stores that have
+# a large part of all sales.
+SHARES = 16
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,8 +29,13 @@ def _by_store_month(enriched: DataFrame) -> DataFrame:
 
 
 def approx_customers_per_store_month(enriched: DataFrame) -> DataFrame:
+    share = F.pmod(F.xxhash64("customer_id"), F.lit(SHARES)).alias("_share")
+    sales = _by_store_month(enriched).select("store_id", "sales_month", "customer_id", share)
+    # With a number given, adaptive execution doesn't merge the partitions again.
+    partitions = int(enriched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sales = sales.repartition(partitions, "store_id", "sales_month", "_share")
     sketch = F.theta_sketch_agg("customer_id", DISTINCT_LOG_SIZE)
-    return _by_store_month(enriched).groupBy("store_id", "sales_month").agg(
+    return sales.groupBy("store_id", "sales_month").agg(
         F.theta_sketch_estimate(sketch).cast("double").alias("approx_customers")
     )
 
